@@ -14,12 +14,12 @@ counts as ``bad_rating`` rather than ``not_json``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Surrounding white space that is stripped before parsing (space, tab,
 # line feed, carriage return, vertical tab, form feed).
-_EDGE_SPACE = r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$"
+_EDGE_SPACE = " \t\n\r\x0b\x0c"
 # A decimal number written as text: sign, digits, fraction, exponent.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Non-finite number tokens written as the rating value.
@@ -32,65 +32,83 @@ REASONS = ("not_json", "not_object", "bad_key", "bad_rating")
 
 
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(_EDGE_SPACE))
 
 
 def _is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def _string_field(v: Column, path: str) -> Column:
-    """The field as a string when it is a non-empty JSON string, else null."""
-    field = F.try_variant_get(v, path, "variant")
-    text = F.try_variant_get(v, path, "string")
-    return F.when(
-        (F.schema_of_variant(field) == "STRING") & (F.length(text) > 0), text
-    )
-
+def _type_of(field: Column) -> Column:
+    return F.schema_of_variant(field)
 
-def _rating(v: Column) -> Column:
-    """``overall`` as a finite double, or null when it is not a valid rating."""
-    field = F.try_variant_get(v, "$.overall", "variant")
-    kind = F.schema_of_variant(field)
-    as_number = F.try_variant_get(field, "$", "double")
-    text = _strip(F.try_variant_get(field, "$", "string"))
-    from_text = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
-    value = F.when(kind.rlike(_NUMERIC_TYPE), as_number).when(kind == "STRING", from_text)
-    return F.when(_is_finite(value), value)
 
-
-def parse_review(value: Column) -> Column:
-    """Struct of ``user_key, item_key, rating, reason, review_time`` for one line.
+def with_parsed_review(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``user_key, item_key, rating, reason, review_time`` parsed from ``value``.
 
     ``reason`` is null for a valid line. ``review_time`` is ``unixReviewTime``
-    in seconds when it is a JSON integer, else null.
+    in seconds when it is a JSON integer, else null. The work is staged in
+    separate projections so the line is parsed once and each field read once.
     """
-    trimmed = _strip(value)
-    parsed = F.try_parse_json(trimmed)
+    trimmed = _strip(F.col(value))
     # A NaN/Infinity rating token makes the text invalid JSON; parse it again
     # with that token nulled so the line is classified as a bad rating.
-    v = F.coalesce(
-        parsed, F.try_parse_json(F.regexp_replace(trimmed, _NONFINITE_RATING, "$1null"))
+    staged = df.withColumn("_t", trimmed).withColumn(
+        "_v",
+        F.coalesce(
+            F.try_parse_json("_t"),
+            F.when(
+                F.col("_t").rlike(_NONFINITE_RATING),
+                F.try_parse_json(F.regexp_replace("_t", _NONFINITE_RATING, "$1null")),
+            ),
+        ),
     )
-    is_object = F.schema_of_variant(v).startswith("OBJECT<")
-    user_key = _string_field(v, "$.reviewerID")
-    item_key = _string_field(v, "$.asin")
-    rating = _rating(v)
-    reason = (
-        F.when(v.isNull(), F.lit("not_json"))
-        .when(~is_object, F.lit("not_object"))
-        .when(user_key.isNull() | item_key.isNull(), F.lit("bad_key"))
-        .when(rating.isNull(), F.lit("bad_rating"))
+    v = F.col("_v")
+    staged = staged.select(
+        "*",
+        F.try_variant_get(v, "$.reviewerID", "variant").alias("_u"),
+        F.try_variant_get(v, "$.asin", "variant").alias("_i"),
+        F.try_variant_get(v, "$.overall", "variant").alias("_o"),
+        F.try_variant_get(v, "$.unixReviewTime", "variant").alias("_rt"),
     )
-    time_field = F.try_variant_get(v, "$.unixReviewTime", "variant")
-    review_time = F.when(
-        F.schema_of_variant(time_field).rlike(_INTEGER_TYPE),
-        F.try_variant_get(time_field, "$", "bigint"),
+    staged = staged.select(
+        "*",
+        _type_of(F.col("_u")).alias("_ut"),
+        _type_of(F.col("_i")).alias("_it"),
+        _type_of(F.col("_o")).alias("_ot"),
+        _type_of(F.col("_rt")).alias("_rtt"),
+        F.try_variant_get("_u", "$", "string").alias("_us"),
+        F.try_variant_get("_i", "$", "string").alias("_is"),
+        F.try_variant_get("_o", "$", "double").alias("_on"),
+        _strip(F.try_variant_get("_o", "$", "string")).alias("_os"),
+    )
+    user_key = F.when((F.col("_ut") == "STRING") & (F.length("_us") > 0), F.col("_us"))
+    item_key = F.when((F.col("_it") == "STRING") & (F.length("_is") > 0), F.col("_is"))
+    from_text = F.when(F.col("_os").rlike(_DECIMAL_TEXT), F.col("_os").try_cast("double"))
+    rating = F.when(F.col("_ot").rlike(_NUMERIC_TYPE), F.col("_on")).when(
+        F.col("_ot") == "STRING", from_text)
+    staged = staged.select(
+        "*",
+        user_key.alias("_uk"), item_key.alias("_ik"), rating.alias("_r"),
+        F.when(F.col("_rtt").rlike(_INTEGER_TYPE),
+               F.try_variant_get("_rt", "$", "bigint")).alias("review_time"),
+    )
+    rating_ok = _is_finite(F.col("_r"))
+    reason = (
+        F.when(F.col("_v").isNull(), F.lit("not_json"))
+        .when(~F.col("_t").startswith("{"), F.lit("not_object"))
+        .when(F.col("_uk").isNull() | F.col("_ik").isNull(), F.lit("bad_key"))
+        .when(~rating_ok, F.lit("bad_rating"))
     )
-    return F.struct(
-        user_key.alias("user_key"),
-        item_key.alias("item_key"),
-        rating.alias("rating"),
-        reason.alias("reason"),
-        review_time.alias("review_time"),
+    temps = {"_t", "_v", "_u", "_i", "_o", "_rt", "_ut", "_it", "_ot", "_rtt", "_us", "_is",
+             "_on", "_os", "_uk", "_ik", "_r", "review_time"}
+    keep = [c for c in staged.columns if c not in temps]
+    # The parse ends in a one-row generator: filters on its outputs (valid or
+    # invalid lines) stay above it instead of being pushed down and inlined
+    # into every stage, so each line is parsed exactly once.
+    parsed = F.struct(
+        F.col("_uk").alias("user_key"), F.col("_ik").alias("item_key"),
+        F.when(rating_ok, F.col("_r")).alias("rating"), reason.alias("reason"),
+        F.col("review_time").alias("review_time"),
     )
+    return staged.select(*keep, F.inline(F.array(parsed)))

@@ -17,21 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.review_json import parse_review
+from ratewise.functions.review_json import with_parsed_review
 
 RATING_COLUMNS = ["user_key", "item_key", "rating"]
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Review lines with their parse: ``user_key, item_key, rating, reason, review_time``."""
-    return lines.withColumn("_p", parse_review(F.col("value"))).select(
-        "*",
-        F.col("_p.user_key").alias("user_key"),
-        F.col("_p.item_key").alias("item_key"),
-        F.col("_p.rating").alias("rating"),
-        F.col("_p.reason").alias("reason"),
-        F.col("_p.review_time").alias("review_time"),
-    ).drop("_p")
+    return with_parsed_review(lines, "value")
 
 
 def _fail_on_invalid(parsed: DataFrame) -> DataFrame:

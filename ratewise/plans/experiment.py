@@ -66,7 +66,7 @@ class Config:
 
 def prepare_splits(lines: DataFrame, config: Config = Config()) -> DataFrame:
     """S from raw review lines: dedupe, optional sample, support filters, split."""
-    ratings = ingest.dedupe_ratings(lines)
+    ratings = materialize(ingest.dedupe_ratings(lines))
     if config.sample_fraction is not None:
         ratings = prepare.sample_ratings(ratings, config.sample_fraction, config.sample_seed)
     pruned = prepare.support_filters(ratings, config.item_min, config.user_min)
@@ -276,9 +276,7 @@ def compare_models(lines: DataFrame, config: Config = Config(), out_root: str =
 
     With ``out_root`` the report and both tuning logs are written there.
     """
-    ratings = ingest.dedupe_ratings(lines)
-    pruned = prepare.support_filters(ratings, config.item_min, config.user_min)
-    exp = Experiment(prepare.split_ratings(pruned, config.weights, config.split_seed), config)
+    exp = Experiment(prepare_splits(lines, config), config)
     log = exp.log_frame(exp.grid_search())
     winners = exp.winners(log)
     refitted = exp.refit_best(log)

@@ -29,7 +29,8 @@ def _lines(spark, tables_dir):
 
 
 def _deduped(spark, tables_dir):
-    return ingest.dedupe_ratings(_lines(spark, tables_dir))
+    """R, checkpointed: the feed's text is parsed once, however many steps read R."""
+    return materialize(ingest.dedupe_ratings(_lines(spark, tables_dir)))
 
 
 def _pruned(spark, tables_dir, user_min=10):
@@ -37,7 +38,7 @@ def _pruned(spark, tables_dir, user_min=10):
 
 
 def _splits(spark, tables_dir):
-    return prepare.split_ratings(_pruned(spark, tables_dir))
+    return materialize(prepare.split_ratings(_pruned(spark, tables_dir)))
 
 
 def parse_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def invalid_review_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _deduped(spark, tables_dir)
+    return ingest.dedupe_ratings(_lines(spark, tables_dir))
 
 
 def ratings_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def key_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _encoded(spark, tables_dir):
-    splits = materialize(_splits(spark, tables_dir))
+    splits = _splits(spark, tables_dir)
     dictionary = materialize(encoding.key_dictionary(splits))
     return encoding.encode_ratings(splits, dictionary), dictionary
 
@@ -167,7 +168,7 @@ def decode_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- baselines ---------------------------------------------------------------
 
 def _history(spark, tables_dir):
-    return prepare.train_dev(materialize(_splits(spark, tables_dir)))
+    return prepare.train_dev(_splits(spark, tables_dir))
 
 
 def user_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewise.session import spread
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "review_lines")
+    """The raw feed, spread over the cluster's cores when it lands in few partitions."""
+    return spread(read_table(spark, tables_dir, "review_lines"))
 
 
 def tuning_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
