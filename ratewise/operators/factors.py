@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.vectors import as_double, dot
+from ratewise.functions.vectors import as_double, dot, max_length
 from ratewise.operators.encoding import dense_ids
 from ratewise.operators.pairs import block_pairs
 
@@ -120,17 +120,19 @@ def transpose_factors(factors: DataFrame) -> DataFrame:
              F.col("col").alias("value"))
 
 
-def vectors(factors: DataFrame, side: str) -> DataFrame:
+def vectors(factors: DataFrame, side: str, size: int = None) -> DataFrame:
     """``run_id, key, features, norm`` for one side; each norm is computed once here."""
     return factors.filter(F.col("side") == side).select(
         "run_id", F.col("entity_key").alias("key"), "features",
-        F.sqrt(dot(F.col("features"), F.col("features"))).alias("norm"),
+        F.sqrt(dot(F.col("features"), F.col("features"), size)).alias("norm"),
     )
 
 
-def recommend_for_users(factors: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
+def recommend_for_users(factors: DataFrame, k: int = 10, block_rows: int = 512) -> DataFrame:
     """Each user's ``k`` highest-scoring items of the same run, ties to the smaller item key."""
-    scores = block_pairs(vectors(factors, "user"), vectors(factors, "item"), "run_id", block_rows)
+    size = max_length(factors)
+    scores = block_pairs(vectors(factors, "user", size), vectors(factors, "item", size),
+                         "run_id", block_rows, size=size)
     order = Window.partitionBy("run_id", "left_key").orderBy(
         F.col("dot").desc(), F.col("right_key").asc()
     )

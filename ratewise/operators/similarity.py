@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.vectors import cosine
+from ratewise.functions.vectors import cosine, max_length
 from ratewise.operators.factors import vectors
 from ratewise.operators.pairs import block_pairs
 
@@ -30,19 +30,21 @@ def _cosines(pairs: DataFrame) -> DataFrame:
     )
 
 
-def user_similarity(factors: DataFrame, block_rows: int = 4096) -> DataFrame:
+def user_similarity(factors: DataFrame, block_rows: int = 512) -> DataFrame:
     """Cosine for every pair of a run's users, ``left_key < right_key``; null for zero vectors."""
-    users = vectors(factors, "user")
-    return _cosines(block_pairs(users, users, "run_id", block_rows, triangle=True))
+    size = max_length(factors)
+    users = vectors(factors, "user", size)
+    return _cosines(block_pairs(users, users, "run_id", block_rows, triangle=True, size=size))
 
 
-def item_similarity(factors: DataFrame, block_rows: int = 4096) -> DataFrame:
+def item_similarity(factors: DataFrame, block_rows: int = 512) -> DataFrame:
     """Cosine for all ordered pairs of a run's items, self-pairs included."""
-    items = vectors(factors, "item")
-    return _cosines(block_pairs(items, items, "run_id", block_rows))
+    size = max_length(factors)
+    items = vectors(factors, "item", size)
+    return _cosines(block_pairs(items, items, "run_id", block_rows, size=size))
 
 
-def factor_similarity(factors: DataFrame, block_rows: int = 4096) -> DataFrame:
+def factor_similarity(factors: DataFrame, block_rows: int = 512) -> DataFrame:
     """User pairs (side 'user') and item pairs (side 'item') of every run."""
     users = user_similarity(factors, block_rows).withColumn("side", F.lit("user"))
     items = item_similarity(factors, block_rows).withColumn("side", F.lit("item"))
@@ -71,7 +73,7 @@ def write_similarity(pairs: DataFrame, out_root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).select(*cols)
 
 
-def factor_similarity_job(factors: DataFrame, out_root: str, block_rows: int = 4096) -> DataFrame:
+def factor_similarity_job(factors: DataFrame, out_root: str, block_rows: int = 512) -> DataFrame:
     """Compute and write both similarity tables of every run; return their rows."""
     return write_similarity(factor_similarity(factors, block_rows), out_root)
 
@@ -89,23 +91,24 @@ def _top_neighbours(pairs: DataFrame, k: int, key: str) -> DataFrame:
 
 def _neighbour_pairs(factors: DataFrame, side: str, block_rows: int) -> DataFrame:
     """Ordered pairs of distinct entities of one side, with non-null cosine."""
-    vecs = vectors(factors, side).filter(F.col("norm") > 0)
-    pairs = _cosines(block_pairs(vecs, vecs, "run_id", block_rows))
+    size = max_length(factors)
+    vecs = vectors(factors, side, size).filter(F.col("norm") > 0)
+    pairs = _cosines(block_pairs(vecs, vecs, "run_id", block_rows, size=size))
     return pairs.filter((F.col("left_key") != F.col("right_key")) & F.col("cosine").isNotNull())
 
 
-def similar_items_top_k(factors: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
+def similar_items_top_k(factors: DataFrame, k: int = 10, block_rows: int = 512) -> DataFrame:
     """Each item's ``k`` most similar other items of its run, ties to the smaller key."""
     return _top_neighbours(_neighbour_pairs(factors, "item", block_rows), k, "item_key")
 
 
-def similar_users_top_k(factors: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
+def similar_users_top_k(factors: DataFrame, k: int = 10, block_rows: int = 512) -> DataFrame:
     """Each user's ``k`` most similar other users of its run, ties to the smaller key."""
     return _top_neighbours(_neighbour_pairs(factors, "user", block_rows), k, "user_key")
 
 
 def similar_pairs_above(factors: DataFrame, min_cosine: float = 0.3,
-                        block_rows: int = 4096) -> DataFrame:
+                        block_rows: int = 512) -> DataFrame:
     """Rows of the similarity job with an exact cosine of at least ``min_cosine``."""
     pairs = factor_similarity(factors, block_rows)
     return pairs.filter(F.col("cosine").isNotNull() & (F.col("cosine") >= min_cosine))
@@ -157,7 +160,7 @@ def approx_similar(
     recall: float = 0.99,
     bits: int = 8,
     seed: int = 590,
-    block_rows: int = 4096,
+    block_rows: int = 512,
 ) -> DataFrame:
     """Pairs of one side with exact cosine >= ``min_cosine``, found through LSH bands.
 
@@ -168,7 +171,8 @@ def approx_similar(
     together) still spreads over tasks. Zero vectors take part in no pair.
     """
     bands = lsh_bands(min_cosine, recall, bits)
-    vecs = vectors(factors, side).filter(F.col("norm") > 0)
+    size = max_length(factors)
+    vecs = vectors(factors, side, size).filter(F.col("norm") > 0)
     signed = vecs.withColumn("_buckets", _band_signatures(bands, bits, seed)(F.col("features")))
     banded = signed.select(
         "run_id", "key", "features", "norm", "_buckets",
@@ -178,7 +182,7 @@ def approx_similar(
                           F.col("_bucket").cast("string"))
     )
     pairs = block_pairs(banded, banded, "_g", block_rows, triangle=True,
-                        carry=("run_id", "_band", "_buckets"))
+                        carry=("run_id", "_band", "_buckets"), size=size)
     first_band = F.array_position(
         F.zip_with(F.col("left__buckets"), F.col("right__buckets"), lambda a, b: a == b),
         True,
