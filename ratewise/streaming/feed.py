@@ -9,11 +9,13 @@ and operator state live in the checkpoint, and sinks are idempotent per batch.
   sink, exactly once).
 * ``ingest_stream`` upserts each micro-batch into a ratings table kept by
   ``RatingsTable`` and quarantines its invalid lines.
-* ``earliest_copy_stream`` keeps, per distinct valid line text, its earliest
-  copy; state lives for eleven days of arrival time.
+* ``earliest_copy_stream`` keeps, per distinct valid line text, its earliest copy.
+* ``daily_ratings_stream`` counts distinct valid line texts per review day,
+  dropping copies with eleven days of state.
+* ``item_support_stream`` counts each item's distinct raters.
 * ``pair_delta_stream`` keeps each pair's current rating and emits rating-sum
-  and count deltas (a replaced rating is retracted), from which item support
-  and user biases are summed.
+  and count deltas (a replaced rating is retracted), from which user biases
+  are summed.
 * ``scored_sums_stream`` keeps per-group squared-error sums of scored pairs.
 * ``tuning_best_stream`` keeps each run and model's trials and emits its
   winner whenever it changes.
@@ -22,7 +24,6 @@ and operator state live in the checkpoint, and sinks are idempotent per batch.
 from __future__ import annotations
 
 import sys
-from datetime import timedelta
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -38,10 +39,6 @@ from ratewise.streaming.runtime import read_batches, run_available, write_batch
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-COPY_RETENTION = timedelta(days=11)  # copies arrive up to ten days apart
-ARRIVAL_SKEW = "1 day"               # lines may arrive hours behind their neighbours
-
-
 # -- quarantine and ratings --------------------------------------------------
 
 def quarantine_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
@@ -66,66 +63,87 @@ def ingest_stream(lines: DataFrame, checkpoint: str, table_path: str) -> None:
 
 # -- earliest copy of each line ------------------------------------------------
 
-_COPY_OUT = ("h string, line_id bigint, source_file string, ingest_ts timestamp, value string, "
-             "first boolean")
-_COPY_STATE = "ts_us bigint, line_id bigint, source_file string, value string"
+COPY_WATERMARK = "11 days"  # copies arrive up to ten days apart
 
 
-def _micros(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
+def _valid_with_hash(lines: DataFrame) -> DataFrame:
+    return ingest.parsed_lines(lines).filter(F.col("reason").isNull()).withColumn(
+        "h", F.sha2(F.col("value"), 256))
 
 
-def _earliest_copy(key, batches, state):
-    """Keep a line text's earliest copy; emit it when first seen and when an earlier one arrives."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = tuple(state.get) if state.exists else None
-    first = best is None
-    changed = False
-    for pdf in batches:
-        pdf = pdf.assign(_us=_micros(pdf["ingest_ts"])).sort_values(["_us", "line_id"])
-        row = pdf.iloc[0]
-        candidate = (int(row["_us"]), int(row["line_id"]), row["source_file"], row["value"])
-        if best is None or candidate[:2] < best[:2]:
-            best, changed = candidate, True
-    if changed:
-        state.update(best)
-        state.setTimeoutTimestamp((best[0] + int(COPY_RETENTION.total_seconds() * 1e6)) // 1000)
-        yield pd.DataFrame({
-            "h": [key[0]], "line_id": [best[1]], "source_file": [best[2]],
-            "ingest_ts": pd.to_datetime([best[0]], unit="us"), "value": [best[3]],
-            "first": [first],
-        })
+def earliest_copy_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
+    """Keep each valid line text's earliest copy (ties to the smaller line_id).
 
+    A keyed ``min_by`` aggregation in the state store; each micro-batch writes
+    the texts whose earliest copy changed, so a late-arriving earlier copy
+    corrects its row.
+    """
+    best = _valid_with_hash(lines).groupBy("h").agg(
+        F.min_by(F.struct("line_id", "source_file", "ingest_ts", "value"),
+                 F.struct("ingest_ts", "line_id")).alias("_b"))
 
-def earliest_copy_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
-    """Append each valid line text's earliest copy (and corrections) to ``out``."""
-    valid = ingest.parsed_lines(lines).filter(F.col("reason").isNull()).select(
-        "line_id", "source_file", "ingest_ts", "value",
-        F.sha2(F.col("value"), 256).alias("h"),
-    )
-    copies = valid.withWatermark("ingest_ts", ARRIVAL_SKEW).groupBy("h").applyInPandasWithState(
-        _earliest_copy, _COPY_OUT, _COPY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    run_available(copies.writeStream.format("parquet").outputMode("append"), checkpoint, out)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("h", "_b.*"), out, batch_id)
+
+    run_available(best.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+_COPIES = "h string, line_id bigint, source_file string, ingest_ts timestamp, value string"
+
+
+def read_latest(spark: SparkSession, out: str, schema: str, keys, cols) -> DataFrame:
+    """Each key's row from the latest micro-batch that wrote it."""
+    rows = read_batches(spark, out, schema + ", batch_id bigint")
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def read_earliest_copies(spark: SparkSession, out: str) -> DataFrame:
-    """One row per distinct valid line text: its earliest copy, ties to the smaller line_id."""
-    emitted = spark.read.parquet(out)
-    best = F.min_by(F.struct("line_id", "source_file", "ingest_ts", "value"),
-                    F.struct("ingest_ts", "line_id"))
-    return emitted.groupBy("h").agg(best.alias("_b")).select(
-        "_b.line_id", "_b.source_file", "_b.ingest_ts", "_b.value")
+    """One row per distinct valid line text: its earliest copy."""
+    return read_latest(spark, out, _COPIES, ["h"],
+                       ["line_id", "source_file", "ingest_ts", "value"]).drop("h")
+
+
+def daily_ratings_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
+    """Count ratings and their sum per review day over distinct valid line texts.
+
+    Copies are dropped with state kept for eleven days of arrival time;
+    the per-day aggregate has no watermark, so lines that arrive long after
+    their review day still update it.
+    """
+    firsts = (_valid_with_hash(lines).withWatermark("ingest_ts", COPY_WATERMARK)
+              .dropDuplicatesWithinWatermark(["h"]))
+    days = firsts.filter(F.col("review_time").isNotNull()).groupBy(
+        F.to_date(F.timestamp_seconds(F.col("review_time"))).alias("review_day")
+    ).agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+
+    run_available(days.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def read_daily_ratings(spark: SparkSession, out: str) -> DataFrame:
-    """Ratings per review day over the distinct valid line texts of the copy stream."""
-    firsts = spark.read.parquet(out).filter(F.col("first"))
-    parsed = ingest.parsed_lines(firsts).filter(F.col("review_time").isNotNull())
-    day = F.to_date(F.timestamp_seconds(F.col("review_time")))
-    return parsed.groupBy(day.alias("review_day")).agg(
-        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    days = read_latest(spark, out, "review_day date, ratings bigint, rating_sum double",
+                       ["review_day"], ["ratings", "rating_sum"])
+    return days.select("review_day", "ratings",
+                       (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
+
+
+def item_support_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
+    """Count each item's distinct raters: a replaced rating keeps its pair, a repeat adds nothing."""
+    pairs = ingest.parse_ratings(lines).dropDuplicates(["user_key", "item_key"])
+    counts = pairs.groupBy("item_key").agg(F.count(F.lit(1)).alias("ratings"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+
+    run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def read_item_support(spark: SparkSession, out: str, min_count: int = 25) -> DataFrame:
+    counts = read_latest(spark, out, "item_key string, ratings bigint", ["item_key"], ["ratings"])
+    return counts.select("item_key", "ratings", (F.col("ratings") >= min_count).alias("supported"))
 
 
 # -- pair state with retraction ------------------------------------------------
@@ -134,6 +152,10 @@ _DELTA_OUT = "user_key string, item_key string, d_sum double, d_n bigint"
 _PAIR_STATE = "ts_us bigint, line_id bigint, rating double"
 
 
+def _micros(ts: pd.Series) -> pd.Series:
+    return ts.astype("datetime64[us]").astype("int64")
+
+
 def _pair_delta(key, batches, state):
     """Keep a pair's latest rating; emit its change to the rating sum and count."""
     before = tuple(state.get) if state.exists else None
@@ -160,12 +182,6 @@ def pair_delta_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
     run_available(deltas.writeStream.format("parquet").outputMode("append"), checkpoint, out)
 
 
-def read_item_support(spark: SparkSession, out: str, min_count: int = 25) -> DataFrame:
-    counts = spark.read.parquet(out).groupBy("item_key").agg(F.sum("d_n").alias("ratings"))
-    return counts.filter(F.col("ratings") > 0).select(
-        "item_key", "ratings", (F.col("ratings") >= min_count).alias("supported"))
-
-
 def read_user_bias(spark: SparkSession, out: str) -> DataFrame:
     deltas = spark.read.parquet(out)
     users = deltas.groupBy("user_key").agg(F.sum("d_sum").alias("_s"), F.sum("d_n").alias("n"))

@@ -39,13 +39,13 @@ def stream_dedupe_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ck, out = _folders(spark, "stream_daily_ratings")
-    feed.earliest_copy_stream(stream_table(spark, tables_dir, "review_lines"), ck, out)
+    feed.daily_ratings_stream(stream_table(spark, tables_dir, "review_lines"), ck, out)
     return feed.read_daily_ratings(spark, out)
 
 
 def stream_item_support_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ck, out = _folders(spark, "stream_item_support")
-    feed.pair_delta_stream(stream_table(spark, tables_dir, "review_lines"), ck, out)
+    feed.item_support_stream(stream_table(spark, tables_dir, "review_lines"), ck, out)
     return feed.read_item_support(spark, out)
 
 

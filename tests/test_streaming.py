@@ -74,10 +74,27 @@ def test_pair_deltas_retract_replaced_ratings(spark, landed, scratch):
     assert users.keys() == expected.keys()
     for k, (n, m) in expected.items():
         assert users[k][0] == n and users[k][1] == pytest.approx(m)
+
+
+def test_item_support_counts_distinct_raters(spark, landed, scratch):
+    lines, staged = landed
+    out = _run_in_steps(spark, staged, scratch, feed.item_support_stream)
+    r = ingest.dedupe_ratings(lines)
     items = {row["item_key"]: row["ratings"] for row in feed.read_item_support(spark, out).collect()}
     assert items == {row["item_key"]: row["n"] for row in r.groupBy("item_key").agg(F.count("*").alias("n")).collect()}
 
 
+def test_daily_ratings_drop_copies_across_batches(spark, landed, scratch):
+    lines, staged = landed
+    out = _run_in_steps(spark, staged, scratch, feed.daily_ratings_stream)
+    valid = ingest.parsed_lines(lines).filter(F.col("reason").isNull() & F.col("review_time").isNotNull())
+    firsts = valid.dropDuplicates(["value"])
+    day = F.to_date(F.timestamp_seconds("review_time"))
+    expected = {r["d"]: r["n"] for r in firsts.groupBy(day.alias("d")).agg(F.count("*").alias("n")).collect()}
+    got = {r["review_day"]: r["ratings"] for r in feed.read_daily_ratings(spark, out).collect()}
+    assert got == expected
+
+
 def test_earliest_copies_survive_restarts(spark, landed, scratch):
     lines, staged = landed
     out = _run_in_steps(spark, staged, scratch, feed.earliest_copy_stream)
