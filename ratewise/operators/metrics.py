@@ -94,9 +94,22 @@ def score_report(scored: DataFrame, k: int = 5) -> DataFrame:
 
 
 def metric_rows(scored: DataFrame, top: DataFrame, models=None) -> DataFrame:
-    """``model, metric, value, n``: 'rmse' over all rows and 'top_k_rmse' over ``top`` pairs."""
+    """``model, metric, value, n``: 'rmse' over all rows and 'top_k_rmse' over ``top`` pairs.
+
+    With ``models`` named, every (model, metric) pair gets a row even when no
+    scored row reaches it: ``n`` is then 0 and ``value`` null, so an empty
+    held-out set reads as empty rather than as a missing report line.
+    """
     overall = rmse(scored, by=("model",)).withColumn("metric", F.lit("rmse"))
     on_top = scored.join(top.select("user_key", "item_key"), ["user_key", "item_key"], "left_semi")
     top_rows = rmse(on_top, by=("model",)).withColumn("metric", F.lit("top_k_rmse"))
     out = overall.unionByName(top_rows)
+    if models is not None:
+        grid = scored.sparkSession.createDataFrame(
+            [(m, metric) for m in models for metric in ("rmse", "top_k_rmse")],
+            "model string, metric string",
+        )
+        out = grid.join(out, ["model", "metric"], "left").withColumn(
+            "n", F.coalesce(F.col("n"), F.lit(0).cast("bigint"))
+        )
     return out.select("model", "metric", F.col("rmse").alias("value"), "n")

@@ -163,10 +163,18 @@ FROM t JOIN ub USING (user_key) JOIN ib USING (item_key)
 """
 
 BASELINE_EXPERIMENT_SQL = f"""
-WITH p AS ({PREDICT_BASELINE_SQL}), top AS ({TOP_K_RATINGS_SQL})
-SELECT model, 'rmse' AS metric, sqrt(avg((rating - prediction) ^ 2)) AS value, count(*) AS n
-FROM p GROUP BY model
-UNION ALL
-SELECT model, 'top_k_rmse', sqrt(avg((rating - prediction) ^ 2)), count(*)
-FROM p WHERE (user_key, item_key) IN (SELECT (user_key, item_key) FROM top) GROUP BY model
+WITH p AS ({PREDICT_BASELINE_SQL}), top AS ({TOP_K_RATINGS_SQL}),
+scores AS (
+  SELECT model, 'rmse' AS metric, sqrt(avg((rating - prediction) ^ 2)) AS value, count(*) AS n
+  FROM p GROUP BY model
+  UNION ALL
+  SELECT model, 'top_k_rmse', sqrt(avg((rating - prediction) ^ 2)), count(*)
+  FROM p WHERE (user_key, item_key) IN (SELECT (user_key, item_key) FROM top) GROUP BY model
+),
+grid AS (
+  SELECT * FROM (VALUES ('weak'), ('strong')) m(model),
+                (VALUES ('rmse'), ('top_k_rmse')) k(metric)
+)
+SELECT g.model, g.metric, s.value, coalesce(s.n, 0) AS n
+FROM grid g LEFT JOIN scores s ON s.model = g.model AND s.metric = g.metric
 """

@@ -235,12 +235,12 @@ class Experiment:
             parts.append(scored.select("user_key", "item_key", "rating", "prediction",
                                        F.lit(name).alias("model")))
         scored = parts[0].unionByName(parts[1])
-        return metric_rows(scored, self.top_k())
+        return metric_rows(scored, self.top_k(), models=("raw_als", "residual_als"))
 
     def baseline_scores(self) -> DataFrame:
         """Rows ``model, metric, value, n`` for 'weak' and 'strong' on kept test rows."""
         preds = B.predict_baseline(self.kept("test"), self.biases)
-        return metric_rows(preds, self.top_k())
+        return metric_rows(preds, self.top_k(), models=("weak", "strong"))
 
 
 def report_rows(mu: DataFrame, baselines: DataFrame, als: DataFrame, log: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -13,8 +14,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from the session: either one already set on the
     SparkContext or the ``spark.checkpoint.dir`` setting, which is then
-    installed on the context. A job that needs to cut lineage cannot run
-    without one, so its absence is an error.
+    installed on the context. On a cluster a job that needs to cut lineage
+    cannot run without one, so its absence is an error there; a local
+    session gets a fresh private folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,9 +24,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        # A single-machine session has no shared storage to name; a fresh
+        # private folder serves every task of the one JVM.
+        configured = tempfile.mkdtemp(prefix="ratewise-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

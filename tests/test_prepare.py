@@ -91,6 +91,12 @@ def test_biases_cold_start_and_metrics(spark):
     assert scores[("strong", "rmse")] == pytest.approx(1.145644, abs=1e-6)
     assert scores[("weak", "top_k_rmse")] == pytest.approx(1.0)
     assert scores[("strong", "top_k_rmse")] == pytest.approx(1.322876, abs=1e-6)
+    # With nothing held out, the report still has its four lines, each over no rows.
+    empty = metric_rows(preds.limit(0), top.limit(0), models=("weak", "strong")).collect()
+    assert sorted((r["model"], r["metric"], r["value"], r["n"]) for r in empty) == [
+        ("strong", "rmse", None, 0), ("strong", "top_k_rmse", None, 0),
+        ("weak", "rmse", None, 0), ("weak", "top_k_rmse", None, 0),
+    ]
     counts = {r["split"]: r for r in prepare.cold_start_counts(s).collect()}
     assert (counts["dev"]["held_out"], counts["dev"]["kept"]) == (2, 1)
     assert (counts["test"]["held_out"], counts["test"]["kept"], counts["test"]["no_user"]) == (6, 4, 1)
