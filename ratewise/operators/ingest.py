@@ -61,27 +61,32 @@ def invalid_review_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_pair(ratings: DataFrame) -> DataFrame:
+def latest_per_pair(ratings: DataFrame, extra=()) -> DataFrame:
     """Keep the row with the latest ``ingest_ts`` per pair, ties to the larger ``line_id``.
 
     A keyed ``max_by`` aggregation: it combines map-side, so a pair repeated
-    on many lines costs one row per task in the shuffle.
+    on many lines costs one row per task in the shuffle. Columns named in
+    ``extra`` come from the same winning line.
     """
     order = F.struct("ingest_ts", "line_id")
-    best = F.max_by(F.struct("rating", "line_id", "ingest_ts"), order)
+    best = F.max_by(F.struct("rating", "line_id", "ingest_ts", *extra), order)
     return ratings.groupBy("user_key", "item_key").agg(best.alias("_b")).select(
         "user_key", "item_key",
         F.col("_b.rating").alias("rating"),
         F.col("_b.line_id").alias("line_id"),
         F.col("_b.ingest_ts").alias("ingest_ts"),
+        *[F.col(f"_b.{c}").alias(c) for c in extra],
     )
 
 
-def dedupe_ratings(lines: DataFrame, with_ingest_ts: bool = False) -> DataFrame:
-    """R: one rating per ``(user_key, item_key)``, from the latest arriving line."""
-    latest = latest_per_pair(parse_ratings(lines, keep=("ingest_ts",)))
+def dedupe_ratings(lines: DataFrame, with_ingest_ts: bool = False, extra=()) -> DataFrame:
+    """R: one rating per ``(user_key, item_key)``, from the latest arriving line.
+
+    ``extra`` names parsed fields to carry from the winning line (``review_time``).
+    """
+    latest = latest_per_pair(parse_ratings(lines, keep=("ingest_ts", *extra)), extra)
     cols = ["user_key", "item_key", "rating", "line_id"]
-    return latest.select(*cols, *(["ingest_ts"] if with_ingest_ts else []))
+    return latest.select(*cols, *(["ingest_ts"] if with_ingest_ts else []), *extra)
 
 
 def ratings_as_of(lines: DataFrame, as_of) -> DataFrame:

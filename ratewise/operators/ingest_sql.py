@@ -110,3 +110,21 @@ SELECT user_key, count(*) AS n, avg(rating) AS mean_rating,
   avg(rating) - any_value(m.mu) AS user_bias, any_value(m.mu) AS mu
 FROM r, m GROUP BY user_key
 """
+
+# Per item of the deduplicated ratings: first and last review time and UTC day.
+REVIEW_TIME_RANGE_SQL = f"""
+WITH r AS (
+  SELECT item_key, review_time FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY user_key, item_key ORDER BY ingest_ts DESC, line_id DESC) = 1
+), g AS (
+  SELECT item_key, count(*) AS ratings, count(review_time) AS dated,
+         min(review_time) AS first_review_time, max(review_time) AS last_review_time
+  FROM r GROUP BY item_key
+)
+SELECT *, CAST(date_diff('day', first_day, last_day) AS INTEGER) AS span_days
+FROM (
+  SELECT *, DATE '1970-01-01' + CAST(floor(first_review_time / 86400) AS INTEGER) AS first_day,
+            DATE '1970-01-01' + CAST(floor(last_review_time / 86400) AS INTEGER) AS last_day
+  FROM g
+)
+"""

@@ -54,31 +54,65 @@ def support_filters(ratings: DataFrame, item_min: int = 25, user_min: int = 10)
     return filter_user_support(filter_item_support(ratings, item_min), user_min)
 
 
-def k_core_prune(
+def k_core_rounds(
     ratings: DataFrame, item_min: int = 25, user_min: int = 10, max_rounds: int = 1000
-) -> DataFrame:
-    """The largest subset where every item has ``item_min`` and every user ``user_min`` rows.
+):
+    """Yield ``(round, rows, stats)`` from the input (round 0) to the k-core.
 
     Each round counts both sides on the current rows and drops every row that
     violates either bound; such a row cannot be in the core, so dropping them
     together converges to the same unique fixpoint as alternating filters. Each
-    round is checkpointed, so the lineage stays one round long.
+    round's rows are checkpointed, so the lineage stays one round long.
+    ``stats`` holds the round's ratings, users and items, counted in one pass;
+    the rounds stop once a round removes nothing.
     """
     current = materialize(ratings.select(*RATING_COLUMNS))
-    size = current.count()
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds + 1):
+        stats = current.agg(
+            F.count(F.lit(1)).alias("ratings"),
+            F.count_distinct("user_key").alias("users"),
+            F.count_distinct("item_key").alias("items"),
+        ).first().asDict()
+        yield round_no, current, stats
+        if round_no and stats["ratings"] == size:
+            return
+        size = stats["ratings"]
         items = _supported(current, "item_key", item_min)
         users = _supported(current, "user_key", user_min)
         pruned = current.join(items, "item_key", "left_semi").join(users, "user_key", "left_semi")
-        pruned = materialize(pruned.select(*RATING_COLUMNS))
-        new_size = pruned.count()
-        current = pruned
-        if new_size == size:
-            return current
-        size = new_size
+        current = materialize(pruned.select(*RATING_COLUMNS))
     raise RuntimeError("k-core pruning did not converge")
 
 
+def k_core_prune(
+    ratings: DataFrame, item_min: int = 25, user_min: int = 10, max_rounds: int = 1000
+) -> DataFrame:
+    """The largest subset where every item has ``item_min`` and every user ``user_min`` rows."""
+    for _, rows, _ in k_core_rounds(ratings, item_min, user_min, max_rounds):
+        core = rows
+    return core
+
+
+def k_core_counts(
+    ratings: DataFrame, item_min: int = 25, user_min: int = 10, max_rounds: int = 1000
+) -> DataFrame:
+    """``round, ratings, users, items, removed``: what is left after each pruning round.
+
+    Round 0 is the input; the last round is the k-core and removes nothing.
+    Shows how many rounds the core takes and how fast it shrinks, next to
+    the single pass of ``support_filters``.
+    """
+    rows = []
+    previous = None
+    for round_no, _, stats in k_core_rounds(ratings, item_min, user_min, max_rounds):
+        removed = 0 if previous is None else previous - stats["ratings"]
+        rows.append((round_no, stats["ratings"], stats["users"], stats["items"], removed))
+        previous = stats["ratings"]
+    return ratings.sparkSession.createDataFrame(
+        rows, "round int, ratings bigint, users bigint, items bigint, removed bigint"
+    )
+
+
 def split_ratings(
     ratings: DataFrame, weights=(7, 1, 2), seed: int = 590, names=("train", "dev", "test")
 ) -> DataFrame:

@@ -96,6 +96,17 @@ def k_core_prune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.k_core_prune(_deduped(spark, tables_dir), 25, 10)
 
 
+def k_core_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, users and items left after each round of (25, 10) k-core pruning."""
+    return prepare.k_core_counts(_deduped(spark, tables_dir), 25, 10)
+
+
+def review_time_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last review day of every item in the deduplicated ratings."""
+    rated = ingest.dedupe_ratings(_lines(spark, tables_dir), extra=("review_time",))
+    return counts.review_time_range(rated)
+
+
 def split_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _splits(spark, tables_dir)
 

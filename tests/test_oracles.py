@@ -17,6 +17,7 @@ CASES = {
     "ratings_upsert": (J.ratings_upsert_job, I.REVIEW_INGEST_SQL),
     "ratings_as_of": (J.ratings_as_of_job, I.RATINGS_AS_OF_SQL),
     "invalid_line_summary": (J.invalid_line_summary_job, I.INVALID_LINE_SUMMARY_SQL),
+    "review_time_range": (J.review_time_range_job, I.REVIEW_TIME_RANGE_SQL),
     "sample_ratings": (J.sample_ratings_job, P.SAMPLE_RATINGS_SQL),
     "filter_item_support": (J.filter_item_support_job, P.FILTER_ITEM_SUPPORT_SQL),
     "filter_user_support": (J.filter_user_support_job, P.FILTER_USER_SUPPORT_SQL),

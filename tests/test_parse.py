@@ -129,3 +129,30 @@ def test_dedupe_keeps_latest_arrival(spark):
     as_of = ingest.ratings_as_of(lines, "2020-01-01 12:00:00").collect()
     assert [(r["rating"], r["line_id"]) for r in as_of] == [(1.0, 1)]
     assert ingest.ratings_as_of(lines, "2019-01-01").count() == 0
+
+
+def test_review_time_range_per_item(spark):
+    from datetime import date
+
+    from ratewise.operators import counts
+
+    rows = [
+        # item x: an older copy of (u, x) is superseded; one rating has no time.
+        (1, "f", "2020-01-01 00:00:00", '{"reviewerID":"u","asin":"x","overall":1,"unixReviewTime":5}'),
+        (2, "f", "2020-01-02 00:00:00", '{"reviewerID":"u","asin":"x","overall":2,"unixReviewTime":172805}'),
+        (3, "f", "2020-01-02 00:00:00", '{"reviewerID":"v","asin":"x","overall":3,"unixReviewTime":0}'),
+        (4, "f", "2020-01-02 00:00:00", '{"reviewerID":"w","asin":"x","overall":3,"unixReviewTime":"7"}'),
+        # item y: no usable time at all; item z: a time past the last representable day.
+        (5, "f", "2020-01-02 00:00:00", '{"reviewerID":"u","asin":"y","overall":4}'),
+        (6, "f", "2020-01-02 00:00:00", '{"reviewerID":"u","asin":"z","overall":4,"unixReviewTime":1000000000000000}'),
+        (7, "f", "2020-01-02 00:00:00", 'not json'),
+    ]
+    lines = spark.createDataFrame(rows, "line_id bigint, source_file string, ingest_ts string, value string")
+    lines = lines.withColumn("ingest_ts", lines.ingest_ts.cast("timestamp"))
+    rated = ingest.dedupe_ratings(lines, extra=("review_time",))
+    got = {r["item_key"]: tuple(r)[1:] for r in counts.review_time_range(rated).collect()}
+    assert got == {
+        "x": (3, 2, 0, 172805, date(1970, 1, 1), date(1970, 1, 3), 2),
+        "y": (1, 0, None, None, None, None, None),
+        "z": (1, 1, 10**15, 10**15, None, None, None),
+    }

@@ -49,6 +49,41 @@ def test_k_core_matches_brute_force(spark, data_dir, item_min, user_min):
     assert expected <= pruned
 
 
+def _brute_round_counts(rows, item_min, user_min):
+    states = [set(rows)]
+    while True:
+        rows = states[-1]
+        ic, uc = {}, {}
+        for u, i in rows:
+            ic[i] = ic.get(i, 0) + 1
+            uc[u] = uc.get(u, 0) + 1
+        states.append({(u, i) for u, i in rows if ic[i] >= item_min and uc[u] >= user_min})
+        if states[-1] == rows:
+            break
+    out = []
+    for n, st in enumerate(states):
+        removed = 0 if n == 0 else len(states[n - 1]) - len(st)
+        out.append((n, len(st), len({u for u, _ in st}), len({i for _, i in st}), removed))
+    return out
+
+
+@pytest.mark.parametrize("item_min,user_min", [(3, 2), (25, 10)])
+def test_k_core_counts_match_brute_force(spark, data_dir, item_min, user_min):
+    r = ingest.dedupe_ratings(T.review_lines(spark, f"{data_dir}/sf0.01")).cache()
+    expected = _brute_round_counts(_keys(r), item_min, user_min)
+    got = prepare.k_core_counts(r, item_min, user_min).orderBy("round").collect()
+    assert [tuple(row) for row in got] == expected
+    assert got[-1]["removed"] == 0
+
+
+def test_k_core_counts_of_a_core_and_of_nothing(spark):
+    r = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 2.0), ("b", "x", 3.0), ("b", "y", 4.0)], RATINGS)
+    assert [tuple(row) for row in prepare.k_core_counts(r, 2, 2).collect()] == [
+        (0, 4, 2, 2, 0), (1, 4, 2, 2, 0)]
+    assert [tuple(row) for row in prepare.k_core_counts(r, 3, 1).collect()] == [
+        (0, 4, 2, 2, 0), (1, 0, 0, 0, 4), (2, 0, 0, 0, 0)]
+
+
 def test_split_is_disjoint_complete_and_layout_free(spark, data_dir):
     r = ingest.dedupe_ratings(T.review_lines(spark, f"{data_dir}/sf0.01"))
     s1 = prepare.split_ratings(r)
