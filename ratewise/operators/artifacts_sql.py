@@ -4,6 +4,9 @@ Tables: ``scored_pairs`` (held-out predictions), ``tuning_trials`` (trial
 logs) and ``factor_vectors`` (saved factors). Used as test oracles.
 """
 
+from ratewise.operators.prepare_sql import TRAIN_DEV_SQL
+
+
 _USABLE = "prediction IS NOT NULL AND NOT isnan(prediction)"
 
 RMSE_SQL = f"""
@@ -188,6 +191,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY run_id, user_key ORDER BY score
       FROM scores) WHERE position <= 10
 """
 
+# Recommendations as above, leaving out every pair of the experiment's history set.
+RECOMMEND_UNSEEN_SQL = f"""
+WITH seen AS (SELECT DISTINCT user_key, item_key FROM ({TRAIN_DEV_SQL})),
+scores AS (
+  SELECT u.run_id, u.entity_key AS user_key, i.entity_key AS item_key,
+    {_dot('u.features', 'i.features')} AS score
+  FROM factor_vectors u JOIN factor_vectors i
+    ON u.run_id = i.run_id AND u.side = 'user' AND i.side = 'item'
+  WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_key = u.entity_key AND s.item_key = i.entity_key)
+)
+SELECT run_id, user_key, item_key, score, CAST(position AS INTEGER) AS position
+FROM (SELECT *, row_number() OVER (PARTITION BY run_id, user_key ORDER BY score DESC, item_key) AS position
+      FROM scores) WHERE position <= 10
+"""
+
 WRITE_RUN_SQL = f"""
 WITH log AS ({TUNING_LOG_SQL}), best AS ({BEST_SETTING_SQL}),
 runs AS (SELECT run_id, count(*) AS n FROM log GROUP BY run_id),

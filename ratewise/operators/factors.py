@@ -128,6 +128,36 @@ def vectors(factors: DataFrame, side: str, size: int = None) -> DataFrame:
     )
 
 
+def recommend_unseen(
+    factors: DataFrame, seen: DataFrame, k: int = 10, block_rows: int = 512
+) -> DataFrame:
+    """Each user's ``k`` highest-scoring items of a run that the user has not rated.
+
+    ``seen`` holds ``user_key, item_key`` (a user's rating history); any of its
+    pairs is left out before ranking, so a user who rated the best items still
+    gets ``k`` new ones when the run has that many. The anti join is broadcast
+    when AQE finds the history small enough and is a sort-merge join on
+    (user, item) otherwise; the ranking keeps only ``k`` rows per user and task
+    (a window group limit) before its own shuffle.
+    """
+    size = max_length(factors)
+    scores = block_pairs(vectors(factors, "user", size), vectors(factors, "item", size),
+                         "run_id", block_rows, size=size)
+    history = seen.select(F.col("user_key").alias("left_key"),
+                          F.col("item_key").alias("right_key")).distinct()
+    unseen = scores.join(history, ["left_key", "right_key"], "left_anti")
+    order = Window.partitionBy("run_id", "left_key").orderBy(
+        F.col("dot").desc(), F.col("right_key").asc()
+    )
+    ranked = unseen.withColumn("position", F.row_number().over(order)).filter(
+        F.col("position") <= k
+    )
+    return ranked.select(
+        "run_id", F.col("left_key").alias("user_key"), F.col("right_key").alias("item_key"),
+        F.col("dot").alias("score"), F.col("position").cast("int"),
+    )
+
+
 def recommend_for_users(factors: DataFrame, k: int = 10, block_rows: int = 512) -> DataFrame:
     """Each user's ``k`` highest-scoring items of the same run, ties to the smaller item key."""
     size = max_length(factors)

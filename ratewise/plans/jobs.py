@@ -336,6 +336,12 @@ def recommend_for_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factors.recommend_for_users(T.factor_vectors(spark, tables_dir), 10)
 
 
+def recommend_unseen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten items per user and run under saved factors, leaving out the user's history set."""
+    return factors.recommend_unseen(T.factor_vectors(spark, tables_dir),
+                                    _history(spark, tables_dir), 10)
+
+
 def transpose_factors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factors.transpose_factors(T.factor_vectors(spark, tables_dir))
 

@@ -92,3 +92,21 @@ def test_recommendations_rank_all_items(spark, data_dir):
         u = next(np.array(r["features"], float) for r in rows if r["run_id"] == run and r["side"] == "user" and r["entity_key"] == user)
         best = max(float(u @ np.array(r["features"], float)) for r in rows if r["run_id"] == run and r["side"] == "item")
         assert score == pytest.approx(best)
+
+
+def test_recommendations_skip_seen_items(spark):
+    vecs = spark.createDataFrame([
+        ("r", "user", "u", [1.0, 0.0]), ("r", "user", "v", [0.0, 1.0]),
+        ("r", "item", "a", [3.0, 0.0]), ("r", "item", "b", [2.0, 1.0]),
+        ("r", "item", "c", [1.0, 2.0]), ("r", "item", "d", [1.0, 2.0]),
+        ("s", "user", "u", [1.0, 1.0]), ("s", "item", "a", [1.0, 1.0]),
+    ], "run_id string, side string, entity_key string, features array<float>")
+    # u has rated its two best items (twice over for a); w is not in any run.
+    seen = spark.createDataFrame(
+        [("u", "a"), ("u", "a"), ("u", "b"), ("w", "c")], "user_key string, item_key string")
+    got = sorted((r["run_id"], r["user_key"], r["item_key"], r["score"], r["position"])
+                 for r in FX.recommend_unseen(vecs, seen, k=2, block_rows=1).collect())
+    assert got == [
+        ("r", "u", "c", 1.0, 1), ("r", "u", "d", 1.0, 2),
+        ("r", "v", "c", 2.0, 1), ("r", "v", "d", 2.0, 2),
+    ]

@@ -53,6 +53,7 @@ CASES = {
     "predict_factors": (J.predict_factors_job, A.PREDICT_FACTORS_SQL),
     "factor_rmse": (J.factor_rmse_job, A.FACTOR_RMSE_SQL),
     "recommend_for_users": (J.recommend_for_users_job, A.RECOMMEND_FOR_USERS_SQL),
+    "recommend_unseen": (J.recommend_unseen_job, A.RECOMMEND_UNSEEN_SQL),
     "transpose_factors": (J.transpose_factors_job, A.TRANSPOSE_FACTORS_SQL),
     "user_similarity": (J.user_similarity_job, A.USER_SIMILARITY_SQL),
     "item_similarity": (J.item_similarity_job, A.ITEM_SIMILARITY_SQL),
