@@ -55,7 +55,8 @@ def support_filters(ratings: DataFrame, item_min: int = 25, user_min: int = 10)
 
 
 def k_core_rounds(
-    ratings: DataFrame, item_min: int = 25, user_min: int = 10, max_rounds: int = 1000
+    ratings: DataFrame, item_min: int = 25, user_min: int = 10, max_rounds: int = 1000,
+    distinct_counts: bool = True,
 ):
     """Yield ``(round, rows, stats)`` from the input (round 0) to the k-core.
 
@@ -63,16 +64,16 @@ def k_core_rounds(
     violates either bound; such a row cannot be in the core, so dropping them
     together converges to the same unique fixpoint as alternating filters. Each
     round's rows are checkpointed, so the lineage stays one round long.
-    ``stats`` holds the round's ratings, users and items, counted in one pass;
-    the rounds stop once a round removes nothing.
+    ``stats`` holds the round's ratings, and with ``distinct_counts`` its users
+    and items, counted in one pass; the rounds stop once a round removes nothing.
     """
     current = materialize(ratings.select(*RATING_COLUMNS))
     for round_no in range(max_rounds + 1):
-        stats = current.agg(
-            F.count(F.lit(1)).alias("ratings"),
-            F.count_distinct("user_key").alias("users"),
-            F.count_distinct("item_key").alias("items"),
-        ).first().asDict()
+        counts = [F.count(F.lit(1)).alias("ratings")]
+        if distinct_counts:
+            counts += [F.count_distinct("user_key").alias("users"),
+                       F.count_distinct("item_key").alias("items")]
+        stats = current.agg(*counts).first().asDict()
         yield round_no, current, stats
         if round_no and stats["ratings"] == size:
             return
@@ -88,7 +89,8 @@ def k_core_prune(
     ratings: DataFrame, item_min: int = 25, user_min: int = 10, max_rounds: int = 1000
 ) -> DataFrame:
     """The largest subset where every item has ``item_min`` and every user ``user_min`` rows."""
-    for _, rows, _ in k_core_rounds(ratings, item_min, user_min, max_rounds):
+    for _, rows, _ in k_core_rounds(ratings, item_min, user_min, max_rounds,
+                                    distinct_counts=False):
         core = rows
     return core
 
