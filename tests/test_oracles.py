@@ -84,3 +84,21 @@ def test_matches_sql(spark, data_dir, con, name):
     exp_cols, expected = duck_rows(con, sql)
     assert cols == exp_cols
     assert got == expected
+
+
+@pytest.fixture(scope="module")
+def odd_con(data_dir):
+    odd = data_dir / "odd"
+    if not odd.is_dir():
+        pytest.skip("no odd-row tables beside the scale factors")
+    return duck(str(odd))
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_on_odd_rows(spark, data_dir, odd_con, name):
+    """The same comparison on tables with nulls, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    cols, got = spark_rows(job(spark, str(data_dir / "odd")))
+    exp_cols, expected = duck_rows(odd_con, sql)
+    assert cols == exp_cols
+    assert got == expected
