@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.columns import documents, lower_ascii, whole_text
+from ratewise.llm.tables import only_slots
 
 PREFIX_CHARS = 64
 #: The bitmap has 2**22 bits: at most 65,536 rows of 64 bits are broadcast, whatever the input.
@@ -28,18 +29,8 @@ def _digest():
 def _prefixed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     norm = docs.select(F.col(id_col).alias("_id"),
                        lower_ascii(whole_text(F.col(text_col))).alias("_norm"))
-    sized = norm.select("_id", "_norm", F.length("_norm").alias("_len"),
+    return norm.select("_id", "_norm", F.length("_norm").alias("_len"),
                         F.xxhash64(F.substring("_norm", 1, PREFIX_CHARS)).alias("_prefix"))
-    slot = F.pmod(F.xxhash64("_len", "_prefix"), F.lit(1 << BITMAP_BITS))
-    return sized.withColumn("_slot", slot)
-
-
-def _surviving_slots(prefixed: DataFrame) -> DataFrame:
-    """Bitmap words of the groups that hold at least two texts of one length and prefix hash."""
-    groups = (prefixed.groupBy("_len", "_prefix").agg(F.count(F.lit(1)).alias("n"), F.first("_slot").alias("_slot"))
-              .filter("n > 1"))
-    return groups.groupBy(F.shiftright("_slot", 6).alias("_word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(_slot & 63 as int))")).alias("_bits"))
 
 
 def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,10 +39,9 @@ def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keep_id is the largest id of the group; null if all its ids are null.
     """
     prefixed = _prefixed(docs, id_col, text_col)
-    survivors = prefixed.join(F.broadcast(_surviving_slots(prefixed)),
-                              F.shiftright("_slot", 6) == F.col("_word")).filter(
-        F.expr("shiftright(_bits, cast(_slot & 63 as int)) & 1") == 1)
-    return (survivors.select("_id", _digest().alias("digest")).groupBy("digest")
+    shared = prefixed.groupBy("_len", "_prefix").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    slot = F.pmod(F.xxhash64("_len", "_prefix"), F.lit(1 << BITMAP_BITS))
+    return (only_slots(prefixed, slot, shared, slot).select("_id", _digest().alias("digest")).groupBy("digest")
             .agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
             .filter("group_size > 1"))
 

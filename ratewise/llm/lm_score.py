@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.columns import documents, text_bytes
-from ratewise.session import materialize
+from ratewise.llm.tables import stored
 
 FREQUENT_WORDS = 200_000
 TRAINING_ROUNDS = 1  # passes over the distinct words that sharpen the piece scores
@@ -202,7 +202,7 @@ def score_texts(docs: DataFrame, vocabulary_path: str, learn: Column, id_col: st
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.coalesce(learn, F.lit(False)).alias("learn"), text_bytes(F.col(text_col)).alias("text"))
-    counts = materialize(word_counts(rows))
+    counts = stored(word_counts(rows))
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("words"), F.count_if(F.col("count") > 0).alias("distinct"),
                         F.count_if(F.col("count") == 1).alias("once"), F.count_if(F.col("count") == 2).alias("twice")).first()
     model = WordModel(

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.columns import documents, words
+from ratewise.llm.tables import stored
 from ratewise.operators.encoding import dense_ids
-from ratewise.session import materialize
 
 MAX_COPIES = 2
 WEIGHTS = (3.0, 1.0, 2.0)  # of the sources in code-point order, over and over
@@ -42,7 +42,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     ranked = sources.join(ranks, F.col("source") == F.col("key"), "left")
     n = ranks.count()
     place = F.coalesce("id", F.lit(n)) % len(weights)
-    ranked = materialize(ranked.select(
+    ranked = stored(ranked.select(
         "source", "source_size", "source_rows", F.array(*map(F.lit, weights))[place].alias("weight"),
         (F.lit(float(MAX_COPIES)) * F.col("source_size")).alias("limit")))
     total = total_share * (ranked.agg(F.sum("source_size")).first()[0] or 0)
@@ -70,7 +70,7 @@ def solve_multipliers(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     The taken size grows with the multiplier and bends towards the target's side of zero
     only, so Newton steps from zero approach the solution without passing it.
     """
-    counts = materialize(sizes.filter("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
+    counts = stored(sizes.filter("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
     full = F.col("target") >= F.col("source_size") * MAX_COPIES * (1 - TOLERANCE)
     state = targets.withColumns({
         "mean_size": F.greatest(F.col("source_size") / F.col("source_rows"), F.lit(1e-9)),
@@ -92,7 +92,7 @@ def solve_multipliers(sizes: DataFrame, targets: DataFrame) -> DataFrame:
                 "miss": F.when(settled, 0.0).otherwise(F.abs(gap) / F.col("target")),
                 "multiplier": F.when(settled | (F.col("slope") <= 0), F.col("multiplier"))
                 .otherwise(F.col("multiplier") + gap / F.col("slope"))}).select(columns)
-        state = materialize(state)
+        state = stored(state)
         if (state.agg(F.max("miss")).first()[0] or 0.0) <= TOLERANCE:
             return state.drop("miss")
 
@@ -116,7 +116,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     source form a source of their own. Repeated rows count and are rounded one by one.
     Reruns agree, whatever the partitioning. An empty table gives an empty result.
     """
-    sizes = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                                     F.size(words(F.col(text_col))).cast("long").alias("size")))
     solved = solve_multipliers(sizes, source_targets(sizes)).withColumnRenamed("source", "_s")
     order = F.xxhash64(F.col("id").cast("string"), F.lit("mix"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.columns import documents, whole_text
-from ratewise.session import materialize
+from ratewise.llm.tables import stored
 
 #: Kinds in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex", "owned")
@@ -81,7 +81,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             yield batch.assign(spans=spans)
 
     # Written once: the texts are searched a single time, and row numbers stay as they are.
-    found = materialize(rows.mapInPandas(candidates, f"id {kind}, repo long, owner long, spans {_SPANS}")
+    found = stored(rows.mapInPandas(candidates, f"id {kind}, repo long, owner long, spans {_SPANS}")
                         .withColumn("row", F.monotonically_increasing_id()))
     each = found.select("row", "repo", "owner", F.inline("spans"))
     # One row per hash and holder first: a secret copied everywhere reaches its task as few rows.
