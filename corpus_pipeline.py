@@ -31,8 +31,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return ngram_join.drop_near_duplicates(docs)
+    """Keep one document of each group that shares four fifths of its five-word runs."""
+    return ngram_join.drop_near_duplicates(docs, ngram_words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

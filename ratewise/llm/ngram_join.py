@@ -28,7 +28,7 @@ from ratewise.llm.repeated_passages import WindowHasher
 from ratewise.llm.tables import only_slots, stored
 
 NGRAM_WORDS = 3
-PERCENT = 90  # least Jaccard similarity of a link
+PERCENT = 90  # least Jaccard similarity of a link; both are the defaults of the join
 #: N-grams known as frequent. They only order the n-grams, so the bound costs time, not links.
 FREQUENT_NGRAMS = 1 << 19
 COUNTED_TOGETHER = 4_000_000  # n-grams that a task counts before it passes on the repeated ones
@@ -37,13 +37,13 @@ COLUMNS_AT_ONCE = 4_096
 SLOT_BITS = 24
 
 
-def ngram_set(hasher: WindowHasher, text: bytes) -> np.ndarray:
+def ngram_set(hasher: WindowHasher, text: bytes, length: int = NGRAM_WORDS) -> np.ndarray:
     """Sorted distinct hashes of the word n-grams; a shorter text is one n-gram."""
     words = text.lower().split()
-    return np.unique(hasher.runs(hasher.sums(words), min(NGRAM_WORDS, len(words)))) if words else np.empty(0, np.uint64)
+    return np.unique(hasher.runs(hasher.sums(words), min(length, len(words)))) if words else np.empty(0, np.uint64)
 
 
-def _frequent_ngrams(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _frequent_ngrams(rows: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent n-grams and roughly how many texts hold them."""
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, sets, size = WindowHasher(), [], 0
@@ -54,7 +54,7 @@ def _frequent_ngrams(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
         for batch in batches:
             for text in batch["text"]:
-                sets.append(ngram_set(hasher, text))
+                sets.append(ngram_set(hasher, text, length))
                 size += len(sets[-1])
                 if size > COUNTED_TOGETHER:
                     yield counted()
@@ -68,23 +68,23 @@ def _frequent_ngrams(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return ngrams[order], n[order]
 
 
-def _summaries(rows: DataFrame, kind: str) -> DataFrame:
+def _summaries(rows: DataFrame, kind: str, length: int, percent: int) -> DataFrame:
     """Per text: set size, a 128-bit signature of the set, and its rarest n-grams."""
-    frequent, counts = _frequent_ngrams(rows)
+    frequent, counts = _frequent_ngrams(rows, length)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WindowHasher()
         for batch in batches:
             out = []
             for text in batch["text"]:
-                ngrams = ngram_set(hasher, text)
+                ngrams = ngram_set(hasher, text, length)
                 n = len(ngrams)
                 known = np.zeros(n, dtype=np.int64)
                 if len(frequent) and n:
                     at = np.minimum(np.searchsorted(frequent, ngrams), len(frequent) - 1)
                     known = np.where(frequent[at] == ngrams, counts[at], 0)
                 # Linked sets share at least this many n-grams, so one is among the others.
-                needed = -(-PERCENT * n // 100)
+                needed = -(-percent * n // 100)
                 rare = ngrams[np.lexsort((ngrams, known))[:n - needed + 1]]
                 mixed = ngrams * np.uint64(0x9FB21C651E98DF25)
                 mixed ^= mixed >> np.uint64(29)
@@ -95,24 +95,24 @@ def _summaries(rows: DataFrame, kind: str) -> DataFrame:
     return stored(rows.mapInPandas(summarise, f"id {kind}, n long, s1 long, s2 long, rare array<long>"), "ngram-sets")
 
 
-def _possible_pairs(sets: DataFrame) -> DataFrame:
+def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a rare n-gram and can still reach the overlap that their sizes ask for."""
     left = sets.select(F.posexplode("rare").alias("at", "ngram"), "id", "n").withColumn("room", F.col("n") - F.col("at"))
     left = left.select("ngram", "id", "n", "room")
     right = left.toDF("ngram", "id2", "n2", "room2")
-    enough = F.least("room", "room2") * (100 + PERCENT) >= (F.col("n") + F.col("n2")) * PERCENT
+    enough = F.least("room", "room2") * (100 + percent) >= (F.col("n") + F.col("n2")) * percent
     return left.join(right, "ngram").filter((F.col("id") < F.col("id2")) & enough).select("id", "id2")
 
 
-def _tiles(groups: DataFrame) -> DataFrame:
+def _tiles(groups: DataFrame, percent: int) -> DataFrame:
     """id and tile of every document: any two of a group that may be linked meet in one tile.
 
     A group of up to BLOCK_DOCUMENTS is one tile. Larger ones are cut by set size into classes
-    a factor 0.9 apart, and these by hash into blocks; linked sets lie in one class or in two
+    a factor of the least similarity apart, and these by hash into blocks; linked sets lie in one class or in two
     neighbouring ones.
     """
     sized = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
-    step = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
+    step = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9)
     sized = sized.withColumn("class", F.when(F.col("size") > BLOCK_DOCUMENTS, step).otherwise(0))
     cells = sized.groupBy("component", "class").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
     placed = sized.join(cells, ["component", "class"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
@@ -145,7 +145,7 @@ def overlaps(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _tile_links(tile: pd.DataFrame) -> pd.DataFrame:
+def _tile_links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between the tile's two blocks, or within its only one, as a spanning forest."""
     tile = tile.sort_values(["side", "id"])
     sets = [np.frombuffer(s, dtype=np.uint64) for s in tile["ngrams"]]
@@ -164,7 +164,7 @@ def _tile_links(tile: pd.DataFrame) -> pd.DataFrame:
         return i
 
     links = []
-    for i, j in np.argwhere(100 * shared >= PERCENT * union).tolist():
+    for i, j in np.argwhere(100 * shared >= percent * union).tolist():
         j += 0 if one_block else cut
         if (a := find(i)) != (b := find(j)):
             root[a] = b
@@ -172,31 +172,34 @@ def _tile_links(tile: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          ngram_words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
     """id, n_shingles and component_id (the smallest id reachable by links) of every row.
 
     Texts are lower-cased (A-Z) and split at ASCII white space; two link when their sets of
-    word n-grams have a Jaccard similarity of PERCENT. Null texts and texts without words have
+    word n-grams have a Jaccard similarity of ``percent`` or more. Null texts and texts without words have
     no n-grams and link with nothing. Repeated rows are grouped together. Rows with a null id
     take no part and have a null component. An empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_bytes(F.col(text_col)).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    summaries = _summaries(rows, kind)
+    summaries = _summaries(rows, kind, ngram_words, percent)
     equal = stored(summaries.filter("n > 0 and id is not null").groupBy("n", "s1", "s2").agg(
         F.min("id").alias("first"), F.first("rare").alias("rare")), "distinct-sets")
     sets = equal.select(F.col("first").alias("id"), "n", "rare")
-    coarse = components(_possible_pairs(sets)).withColumnRenamed("node", "id")
-    tiles = stored(_tiles(sets.select("id", "n").join(coarse, "id")), "tiles")
+    coarse = components(_possible_pairs(sets, percent)).withColumnRenamed("node", "id")
+    tiles = stored(_tiles(sets.select("id", "n").join(coarse, "id"), percent), "tiles")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WindowHasher()
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "ngrams": [ngram_set(hasher, t).tobytes() for t in batch["text"]]})
+            sets = [ngram_set(hasher, text, ngram_words).tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "ngrams": sets})
 
     slot = F.pmod(F.xxhash64("id"), F.lit(1 << SLOT_BITS))
     wanted = only_slots(rows, slot, tiles, slot).mapInPandas(hashed, f"id {kind}, ngrams binary")
-    links = wanted.join(tiles, "id").groupBy("tile").applyInPandas(_tile_links, f"a {kind}, b {kind}")
+    links = wanted.join(tiles, "id").groupBy("tile").applyInPandas(
+        lambda tile: _tile_links(tile, percent), f"a {kind}, b {kind}")
     found = components(links)
     named = equal.join(found, F.col("first") == F.col("node"), "left").select(
         "n", "s1", "s2", F.coalesce("component", "first").alias("component_id"))
@@ -205,9 +208,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         ngram_words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id. Null ids stay."""
-    dropped = near_duplicate_groups(docs, id_col, text_col).filter(f"component_id <> {id_col}").select(
+    groups = near_duplicate_groups(docs, id_col, text_col, ngram_words, percent)
+    dropped = groups.filter(F.col("component_id") != F.col(id_col)).select(
         F.col(id_col).alias("_dropped"))
     return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
 
