@@ -71,8 +71,8 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col(id_col).alias("_dropped"), F.unhex("text_sha256").alias("_digest"))
     # The digest tells a dropped row from one that merely shares its id.
     own = F.unhex(F.sha2(lower_ascii(whole_text(docs[text_col])), 256))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")) & (own == F.col("_digest")),
-                     "left_anti")
+    same = docs[id_col].eqNullSafe(dropped["_dropped"]) & (own == dropped["_digest"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def exact_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:

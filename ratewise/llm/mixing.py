@@ -136,9 +136,9 @@ def take_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The mix itself: every row as often as it is taken. Rows that share an id are taken alike."""
     copies = mix(docs, id_col, text_col, source_col).groupBy(F.col(id_col).alias("_id")).agg(
         F.min("copies").alias("_copies"))
-    taken = docs.join(copies, docs[id_col].eqNullSafe(F.col("_id"))).filter("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
-        *[docs[c] for c in docs.columns])
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return docs.join(copies, docs[id_col].eqNullSafe(copies["_id"])).select(
+        F.explode(F.array_repeat(row, copies["_copies"])).alias("row")).select("row.*")
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,7 +214,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = near_duplicate_groups(docs, id_col, text_col, ngram_words, percent)
     dropped = groups.filter(F.col("component_id") != F.col(id_col)).select(
         F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
 
 
 def near_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,9 +122,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         some = rated.filter(F.col("label") == label).orderBy(order, "_id").limit(SAMPLE_ROWS)
         chosen = some if chosen is None else chosen.unionByName(some)
     # At most 2 * SAMPLE_ROWS ids: a bounded broadcast, which spares shuffling the texts.
-    sample = docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select(
-        "label", text_bytes(docs[text_col]).alias("text"),
-        (F.xxhash64(F.col("_id").cast("string"), F.lit("half")) % 2 == 0).alias("builds"))
+    sample = docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"]).select(
+        chosen["label"], text_bytes(docs[text_col]).alias("text"),
+        (F.xxhash64(chosen["_id"].cast("string"), F.lit("half")) % 2 == 0).alias("builds"))
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"label": [key[0]], "content": [_dictionary(sorted(rows["text"]))]})
