@@ -3,8 +3,10 @@
 A line is valid when its value, stripped of surrounding white space, is a
 JSON object whose ``reviewerID`` and ``asin`` are non-empty JSON strings and
 whose ``overall`` is a finite JSON number, or a string that, trimmed, reads
-as a finite decimal number. Everything is parsed once into a VARIANT with
-``try_parse_json`` and inspected JVM-side; no Python runs per line.
+as a finite decimal number. All other fields are ignored, whatever they hold.
+The line is parsed once, inside an outer object whose last field is the line's
+own hash: text after the line's object would end the outer one early or break
+it, so the hash only comes back from a line that is JSON from end to end.
 
 An invalid line gets the first failing reason of:
 ``not_json``, ``not_object``, ``bad_key``, ``bad_rating``.
@@ -20,6 +22,9 @@ from pyspark.sql import functions as F
 # Surrounding white space that is stripped before parsing (space, tab,
 # line feed, carriage return, vertical tab, form feed).
 _EDGE_SPACE = " \t\n\r\x0b\x0c"
+_FIELDS = "reviewerID: variant, asin: variant, overall: variant, unixReviewTime: variant"
+# JSON as the standard has it.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A decimal number written as text: sign, digits, fraction, exponent.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Non-finite number tokens written as the rating value.
@@ -39,6 +44,14 @@ def _is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def _parse(text: Column) -> Column:
+    """The fields of a JSON text as ``line``; null when the text is not JSON."""
+    mark = F.xxhash64(text)
+    whole = F.concat(F.lit('{"line":'), text, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    parsed = F.from_json(whole, f"line struct<{_FIELDS}>, mark bigint", _JSON_OPTIONS)
+    return F.when(parsed["mark"] == mark, parsed)
+
+
 def _type_of(field: Column) -> Column:
     return F.schema_of_variant(field)
 
@@ -56,20 +69,20 @@ def with_parsed_review(df: DataFrame, value: str = "value") -> DataFrame:
     staged = df.withColumn("_t", trimmed).withColumn(
         "_v",
         F.coalesce(
-            F.try_parse_json("_t"),
+            _parse(F.col("_t")),
             F.when(
                 F.col("_t").rlike(_NONFINITE_RATING),
-                F.try_parse_json(F.regexp_replace("_t", _NONFINITE_RATING, "$1null")),
+                _parse(F.regexp_replace("_t", _NONFINITE_RATING, "$1null")),
             ),
         ),
     )
-    v = F.col("_v")
+    line = F.col("_v.line")
     staged = staged.select(
         "*",
-        F.try_variant_get(v, "$.reviewerID", "variant").alias("_u"),
-        F.try_variant_get(v, "$.asin", "variant").alias("_i"),
-        F.try_variant_get(v, "$.overall", "variant").alias("_o"),
-        F.try_variant_get(v, "$.unixReviewTime", "variant").alias("_rt"),
+        line["reviewerID"].alias("_u"),
+        line["asin"].alias("_i"),
+        line["overall"].alias("_o"),
+        line["unixReviewTime"].alias("_rt"),
     )
     staged = staged.select(
         "*",

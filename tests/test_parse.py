@@ -63,6 +63,15 @@ LINES = [
     '{"reviewerID":"M","asin":"0002","overall":"1e2"}',
     '  {"asin": "0003", "overall": 2.5, "reviewerID": "N  "}  ',
     '{"reviewerID":"O","asin":"0002","overall":""}',
+    "null x",
+    '[{"a":1,"a":2}]',
+    '{"reviewerID":"R1","asin":"0001","overall":5,"style":{"a":1,"a":2}}',
+    '{"reviewerID":"R2","asin":"0001","overall":5,"summary":"a","summary":"b"}',
+    '{"reviewerID":"R3","asin":"0001","overall":5} x',
+    '{"reviewerID":"R4","asin":"0001","overall":5}{"reviewerID":"R5","asin":"0001","overall":5}',
+    '{"reviewerID":"R6","asin":"0001","overall":5}}',
+    '{"reviewerID":"R7","asin":"0001","overall":5}] x}',
+    "{'reviewerID':'R8','asin':'0001','overall':5}",
 ]
 
 
