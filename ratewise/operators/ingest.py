@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.review_json import with_parsed_review
+from ratewise.session import materialize
 
 RATING_COLUMNS = ["user_key", "item_key", "rating"]
 
@@ -114,7 +115,13 @@ def review_ingest(
     if strict:
         valid = parse_ratings(lines, on_error="fail", keep=("ingest_ts",))
     else:
-        invalid_review_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-        valid = parse_ratings(lines, keep=("ingest_ts",))
+        # Parsed once for both tables; the text stays only where the quarantine needs it.
+        bad = F.col("reason").isNotNull()
+        parsed = materialize(parsed_lines(lines).select(
+            "line_id", *RATING_COLUMNS, "ingest_ts", "reason",
+            F.when(bad, F.col("source_file")).alias("source_file"), F.when(bad, F.col("value")).alias("value")))
+        parsed.filter(bad).select("line_id", "source_file", "value", "reason").write.mode(
+            "overwrite").parquet(quarantine_path)
+        valid = parsed.filter(~bad)
     latest_per_pair(valid).write.mode("overwrite").parquet(ratings_path)
     return spark.read.parquet(ratings_path)

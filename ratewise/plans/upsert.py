@@ -1,13 +1,12 @@
-"""A ratings table kept current by merging landed review files, one batch at a time.
-
-Each batch (one landed file) is parsed, reduced to its latest line per
-``(user_key, item_key)`` and written to its own partition of the change log,
-keyed by a hash of the batch id; its invalid lines go to the matching
-quarantine partition. Writing a batch overwrites only its own partition, so
-re-applying a batch changes nothing. Reading the table resolves every pair
-to the row with the latest ``ingest_ts`` (ties to the larger ``line_id``)
-across partitions: a new pair is an insert, a later arrival an update, and
-an earlier one never wins, whatever order the batches came in.
+"""A ratings table kept current by merging landed review files, many at a time.
+
+Each merge parses its lines once and writes one partition of a change log: the
+latest line per ``(user_key, item_key)`` and every invalid line with its reason.
+Merging a batch again overwrites only its own partition, so it changes nothing.
+Reading the table resolves every pair to the row with the latest ``ingest_ts``
+(ties to the larger ``line_id``) across partitions: a new pair is an insert, a
+later arrival an update, and an earlier one never wins, whatever order the
+batches came in and however files are grouped into batches.
 """
 
 from __future__ import annotations
@@ -19,11 +18,8 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import ingest
 
-
-def landed_files(lines: DataFrame) -> list:
-    """Names of the landed files (file-level metadata, one row per file), in arrival order."""
-    firsts = lines.groupBy("source_file").agg(F.min("ingest_ts").alias("t"))
-    return [r["source_file"] for r in firsts.orderBy("t", "source_file").collect()]
+CHANGES = ("user_key string, item_key string, rating double, line_id bigint, ingest_ts timestamp, "
+           "source_file string, value string, reason string")
 
 
 def _batch_key(batch_id: str) -> str:
@@ -31,23 +27,32 @@ def _batch_key(batch_id: str) -> str:
 
 
 class RatingsTable:
-    """Ratings table with change-log partitions per batch and a quarantine."""
+    """Ratings table and quarantine, read from one change log with a partition per merge."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def merge(self, batch: DataFrame, batch_id: str) -> None:
-        key = _batch_key(batch_id)
-        winners = ingest.latest_per_pair(ingest.parse_ratings(batch, keep=("ingest_ts",)))
-        winners.write.mode("overwrite").parquet(f"{self.path}/changes/batch={key}")
-        ingest.invalid_review_lines(batch).write.mode("overwrite").parquet(
-            f"{self.path}/quarantine/batch={key}")
+    def merge(self, lines: DataFrame, batch_id: str) -> None:
+        bad = F.col("reason").isNotNull()
+        parsed = ingest.parsed_lines(lines).select(
+            "*", F.when(bad, F.col("line_id")).alias("_own"), F.when(bad, F.col("value")).alias("_text"))
+        row = F.struct("rating", "line_id", "ingest_ts", "source_file", F.col("_text").alias("value"), "reason")
+        # An invalid line is a group of its own; valid lines meet by pair.
+        latest = parsed.groupBy(
+            F.when(~bad, F.col("user_key")).alias("user_key"), F.when(~bad, F.col("item_key")).alias("item_key"), "_own"
+        ).agg(F.max_by(row, F.struct("ingest_ts", "line_id")).alias("row"))
+        latest.select("user_key", "item_key", "row.*").write.mode("overwrite").parquet(
+            f"{self.path}/changes/batch={_batch_key(batch_id)}")
+
+    def _changes(self) -> DataFrame:
+        return self.spark.read.schema(CHANGES).parquet(f"{self.path}/changes")
 
     def read(self) -> DataFrame:
-        changes = self.spark.read.parquet(f"{self.path}/changes").drop("batch")
-        return ingest.latest_per_pair(changes).select(
+        return ingest.latest_per_pair(self._changes().filter("reason is null")).select(
             "user_key", "item_key", "rating", "line_id", "ingest_ts")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/quarantine").drop("batch")
+        """Invalid lines of all batches; a line that came in several batches is there once."""
+        return self._changes().filter("reason is not null").select(
+            "line_id", "source_file", "value", "reason").dropDuplicates(["line_id"])

@@ -10,35 +10,27 @@ and operator state live in the checkpoint, and sinks are idempotent per batch.
 * ``ingest_stream`` upserts each micro-batch into a ratings table kept by
   ``RatingsTable`` and quarantines its invalid lines.
 * ``earliest_copy_stream`` keeps, per distinct valid line text, its earliest copy.
-* ``daily_ratings_stream`` counts distinct valid line texts per review day,
-  dropping copies with eleven days of state.
+* ``daily_ratings_stream`` counts distinct valid line texts per review day.
 * ``item_support_stream`` counts each item's distinct raters.
-* ``pair_delta_stream`` keeps each pair's current rating and emits rating-sum
-  and count deltas (a replaced rating is retracted), from which user biases
-  are summed.
+* ``user_bias_stream`` keeps each pair's latest rating, from which user biases are computed.
 * ``scored_sums_stream`` keeps per-group squared-error sums of scored pairs.
-* ``tuning_best_stream`` keeps each run and model's trials and emits its
-  winner whenever it changes.
+* ``tuning_best_stream`` keeps each trial's latest row, from which winners are picked.
+
+Most jobs reduce a micro-batch to one row per key and write it; readers resolve each key
+over all batches. A late or repeated line then counts as it would in one batch, however
+late it is, and nothing but progress has to stay in the streaming state.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ratewise.operators import ingest
+from ratewise.operators import ingest, tuning
+from ratewise.operators.baselines import global_mean, user_totals
 from ratewise.plans.upsert import RatingsTable
 from ratewise.streaming.runtime import read_batches, run_available, write_batch
 
-# Ship this module's state functions to Python workers by value, so executors
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # -- quarantine and ratings --------------------------------------------------
 
 def quarantine_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
@@ -63,32 +55,36 @@ def ingest_stream(lines: DataFrame, checkpoint: str, table_path: str) -> None:
 
 # -- earliest copy of each line ------------------------------------------------
 
-COPY_WATERMARK = "11 days"  # copies arrive up to ten days apart
+def _run_batches(stream: DataFrame, reduce, checkpoint: str, out: str) -> None:
+    """Write ``reduce(batch)`` for every micro-batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(reduce(batch), out, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def _valid_with_hash(lines: DataFrame) -> DataFrame:
     return ingest.parsed_lines(lines).filter(F.col("reason").isNull()).withColumn(
-        "h", F.sha2(F.col("value"), 256))
+        "h", F.unhex(F.sha2(F.col("value"), 256)))
 
 
-def earliest_copy_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
-    """Keep each valid line text's earliest copy (ties to the smaller line_id).
+_COPY = ["line_id", "source_file", "ingest_ts", "value"]
 
-    A keyed ``min_by`` aggregation in the state store; each micro-batch writes
-    the texts whose earliest copy changed, so a late-arriving earlier copy
-    corrects its row.
-    """
-    best = _valid_with_hash(lines).groupBy("h").agg(
-        F.min_by(F.struct("line_id", "source_file", "ingest_ts", "value"),
-                 F.struct("ingest_ts", "line_id")).alias("_b"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("h", "_b.*"), out, batch_id)
+def _earliest(copies: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct(*_COPY), F.struct("ingest_ts", "line_id"))
+    return copies.groupBy("h").agg(first.alias("_b")).select("h", "_b.*")
 
-    run_available(best.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+def earliest_copy_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
+    """Keep each valid line text's earliest copy (ties to the smaller line_id)."""
+    _run_batches(lines, lambda batch: _earliest(_valid_with_hash(batch)), checkpoint, out)
 
 
-_COPIES = "h string, line_id bigint, source_file string, ingest_ts timestamp, value string"
+def read_earliest_copies(spark: SparkSession, out: str) -> DataFrame:
+    """One row per distinct valid line text: its earliest copy."""
+    copies = read_batches(spark, out, "h binary, line_id bigint, source_file string, ingest_ts timestamp, value string")
+    return _earliest(copies).drop("h")
 
 
 def read_latest(spark: SparkSession, out: str, schema: str, keys, cols) -> DataFrame:
@@ -98,36 +94,20 @@ def read_latest(spark: SparkSession, out: str, schema: str, keys, cols) -> DataF
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def read_earliest_copies(spark: SparkSession, out: str) -> DataFrame:
-    """One row per distinct valid line text: its earliest copy."""
-    return read_latest(spark, out, _COPIES, ["h"],
-                       ["line_id", "source_file", "ingest_ts", "value"]).drop("h")
-
-
 def daily_ratings_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
-    """Count ratings and their sum per review day over distinct valid line texts.
-
-    Copies are dropped with state kept for eleven days of arrival time;
-    the per-day aggregate has no watermark, so lines that arrive long after
-    their review day still update it.
-    """
-    firsts = (_valid_with_hash(lines).withWatermark("ingest_ts", COPY_WATERMARK)
-              .dropDuplicatesWithinWatermark(["h"]))
-    days = firsts.filter(F.col("review_time").isNotNull()).groupBy(
-        F.to_date(F.timestamp_seconds(F.col("review_time"))).alias("review_day")
-    ).agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+    """Keep one dated rating per valid line text, known by its hash."""
+    def dated(batch: DataFrame) -> DataFrame:
+        return _valid_with_hash(batch).filter(F.col("review_time").isNotNull()).select(
+            "h", F.to_date(F.timestamp_seconds("review_time")).alias("review_day"), "rating").dropDuplicates(["h"])
 
-    run_available(days.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run_batches(lines, dated, checkpoint, out)
 
 
 def read_daily_ratings(spark: SparkSession, out: str) -> DataFrame:
-    days = read_latest(spark, out, "review_day date, ratings bigint, rating_sum double",
-                       ["review_day"], ["ratings", "rating_sum"])
-    return days.select("review_day", "ratings",
-                       (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
+    """Ratings and their mean per review day; copies of a line count once, however late they came."""
+    firsts = read_batches(spark, out, "h binary, review_day date, rating double").dropDuplicates(["h"])
+    return firsts.groupBy("review_day").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
 
 
 def item_support_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
@@ -146,49 +126,21 @@ def read_item_support(spark: SparkSession, out: str, min_count: int = 25) -> Dat
     return counts.select("item_key", "ratings", (F.col("ratings") >= min_count).alias("supported"))
 
 
-# -- pair state with retraction ------------------------------------------------
-
-_DELTA_OUT = "user_key string, item_key string, d_sum double, d_n bigint"
-_PAIR_STATE = "ts_us bigint, line_id bigint, rating double"
+# -- user biases ----------------------------------------------------------------
 
-
-def _micros(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
-
-
-def _pair_delta(key, batches, state):
-    """Keep a pair's latest rating; emit its change to the rating sum and count."""
-    before = tuple(state.get) if state.exists else None
-    current = before
-    for pdf in batches:
-        pdf = pdf.assign(_us=_micros(pdf["ingest_ts"])).sort_values(["_us", "line_id"])
-        row = pdf.iloc[-1]
-        candidate = (int(row["_us"]), int(row["line_id"]), float(row["rating"]))
-        if current is None or candidate[:2] > current[:2]:
-            current = candidate
-    if current is not before:
-        state.update(current)
-        d_sum = current[2] - (before[2] if before is not None else 0.0)
-        d_n = 0 if before is not None else 1
-        yield pd.DataFrame({"user_key": [key[0]], "item_key": [key[1]], "d_sum": [d_sum],
-                            "d_n": [d_n]})
-
-
-def pair_delta_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
-    """Append per-pair rating-sum and count deltas; a replaced rating is retracted."""
-    ratings = ingest.parse_ratings(lines, keep=("ingest_ts",))
-    deltas = ratings.groupBy("user_key", "item_key").applyInPandasWithState(
-        _pair_delta, _DELTA_OUT, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_available(deltas.writeStream.format("parquet").outputMode("append"), checkpoint, out)
+def user_bias_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
+    """Keep each pair's latest rating of every micro-batch."""
+    _run_batches(lines, lambda batch: ingest.latest_per_pair(ingest.parse_ratings(batch, keep=("ingest_ts",))),
+                 checkpoint, out)
 
 
 def read_user_bias(spark: SparkSession, out: str) -> DataFrame:
-    deltas = spark.read.parquet(out)
-    users = deltas.groupBy("user_key").agg(F.sum("d_sum").alias("_s"), F.sum("d_n").alias("n"))
-    mu = deltas.agg(F.sum("d_sum") / F.sum("d_n")).scalar()
-    return users.filter(F.col("n") > 0).select(
-        "user_key", "n", (F.col("_s") / F.col("n")).alias("mean_rating"),
-        (F.col("_s") / F.col("n") - mu).alias("user_bias"), mu.alias("mu"))
+    """Per user: ratings, mean and bias over current ratings; a replaced rating no longer counts."""
+    rated = ingest.latest_per_pair(read_batches(
+        spark, out, "user_key string, item_key string, rating double, line_id bigint, ingest_ts timestamp"))
+    mu, mean = global_mean(rated).scalar(), F.col("total") / F.col("n")
+    return user_totals(rated).select(
+        "user_key", "n", mean.alias("mean_rating"), (mean - mu).alias("user_bias"), mu.alias("mu"))
 
 
 # -- scored pairs ---------------------------------------------------------------
@@ -217,53 +169,20 @@ def read_scored_rmse(spark: SparkSession, out: str) -> DataFrame:
 
 # -- tuning winners ---------------------------------------------------------------
 
-_BEST_OUT = ("run_id string, model string, version bigint, has_best boolean, trial int, "
-             "rank int, max_iter int, reg_param double, rmse double")
-_TRIALS_STATE = "version bigint, trials string"
-_TRIAL_COLS = ["trial", "rank", "max_iter", "reg_param", "rmse", "logged_at", "trial_row"]
-
-
-def _tuning_best(key, batches, state):
-    """Keep a run and model's latest row per trial; emit the winner when it changes."""
-    version, stored = (state.get if state.exists else (0, None))
-    trials = pd.read_json(stored, orient="records") if stored else pd.DataFrame(columns=_TRIAL_COLS)
-    old = _winner(trials)
-    for pdf in batches:
-        rows = pdf[_TRIAL_COLS].copy()
-        rows["logged_at"] = pd.to_datetime(rows["logged_at"]).astype("int64")
-        trials = pd.concat([trials, rows], ignore_index=True)
-    trials = trials.sort_values(["trial", "logged_at", "trial_row"]).groupby(
-        "trial", as_index=False).tail(1)
-    new = _winner(trials)
-    version += 1
-    state.update((version, trials.to_json(orient="records")))
-    if new != old or version == 1:
-        out = {"run_id": key[0], "model": key[1], "version": version, "has_best": new is not None}
-        out.update(dict(zip(["trial", "rank", "max_iter", "reg_param", "rmse"],
-                            new if new is not None else [None] * 5)))
-        yield pd.DataFrame([out])
-
-
-def _winner(trials: pd.DataFrame):
-    ok = trials[trials["rmse"].notna()] if len(trials) else trials
-    if not len(ok):
-        return None
-    best = ok.sort_values(["rmse", "trial"]).iloc[0]
-    return (int(best["trial"]), int(best["rank"]), int(best["max_iter"]),
-            float(best["reg_param"]), float(best["rmse"]))
+_TRIALS = ("run_id string, model string, trial int, rank int, max_iter int, reg_param double, rmse double, "
+           "logged_at timestamp, trial_row bigint")
 
 
 def tuning_best_stream(trials: DataFrame, checkpoint: str, out: str) -> None:
-    """Append each run and model's winner whenever a micro-batch changes it."""
-    best = trials.groupBy("run_id", "model").applyInPandasWithState(
-        _tuning_best, _BEST_OUT, _TRIALS_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_available(best.writeStream.format("parquet").outputMode("append"), checkpoint, out)
+    """Keep each trial's latest row of every micro-batch."""
+    def latest(batch: DataFrame) -> DataFrame:
+        row = F.struct("rank", "max_iter", "reg_param", "rmse", "logged_at", "trial_row")
+        return batch.groupBy(*tuning.TRIAL_KEY).agg(
+            F.max_by(row, F.struct("logged_at", "trial_row")).alias("_r")).select(*tuning.TRIAL_KEY, "_r.*")
+
+    _run_batches(trials, latest, checkpoint, out)
 
 
 def read_tuning_best(spark: SparkSession, out: str) -> DataFrame:
-    emitted = spark.read.parquet(out)
-    latest = emitted.groupBy("run_id", "model").agg(
-        F.max_by(F.struct("has_best", "trial", "rank", "max_iter", "reg_param", "rmse"),
-                 "version").alias("_b"))
-    return latest.filter(F.col("_b.has_best")).select(
-        "run_id", "model", "_b.trial", "_b.rank", "_b.max_iter", "_b.reg_param", "_b.rmse")
+    """Each run and model's current winner; a trial that was logged again counts as last logged."""
+    return tuning.best_setting(tuning.tuning_log(read_batches(spark, out, _TRIALS)))

@@ -1,12 +1,14 @@
 """Streams over a feed landed in several files, stopped and restarted, end as the batch result."""
 
+import datetime as dt
+import json
 import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators import ingest, metrics
+from ratewise.operators import ingest, metrics, tuning
 from ratewise.plans.upsert import RatingsTable
 from ratewise.streaming import feed
 from ratewise.streaming.runtime import stream_table
@@ -64,9 +66,9 @@ def test_ingest_stream_equals_batch(spark, landed, scratch):
     assert spark_rows(RatingsTable(spark, out).read()) == spark_rows(batch)
 
 
-def test_pair_deltas_retract_replaced_ratings(spark, landed, scratch):
+def test_replaced_ratings_no_longer_count(spark, landed, scratch):
     lines, staged = landed
-    out = _run_in_steps(spark, staged, scratch, feed.pair_delta_stream)
+    out = _run_in_steps(spark, staged, scratch, feed.user_bias_stream)
     r = ingest.dedupe_ratings(lines)
     users = {row["user_key"]: (row["n"], row["mean_rating"]) for row in feed.read_user_bias(spark, out).collect()}
     expected = {row["user_key"]: (row["n"], row["m"]) for row in
@@ -112,3 +114,64 @@ def test_scored_sums_equal_batch_rmse(spark, data_dir, scratch):
         feed.scored_sums_stream(stream_table(spark, f"{scratch}/tables", "scored_pairs", 1),
                                 f"{scratch}/ck", f"{scratch}/out")
     assert spark_rows(feed.read_scored_rmse(spark, f"{scratch}/out")) == spark_rows(metrics.scored_rmse(scored))
+
+
+def _line(user, stars, reviewed):
+    """A made-up review line."""
+    return json.dumps({"reviewerID": user, "asin": "0001", "overall": stars, "unixReviewTime": reviewed})
+
+
+def _stream_each(spark, scratch, table, frames, job):
+    """Land one frame after the other, each in a run of its own."""
+    folder = f"{scratch}/tables/{table}.parquet"
+    for frame in frames:
+        frame.coalesce(1).write.mode("append").parquet(folder)
+        job(stream_table(spark, f"{scratch}/tables", table, 1), f"{scratch}/ck", f"{scratch}/out")
+    return f"{scratch}/out"
+
+
+@pytest.fixture()
+def far_apart(spark):
+    """Lines that arrive days apart and out of order; the second user's rating changes across a clock change."""
+    rows = [(1, 100, "2013-01-01 00:00:00", _line("A", 5, 86_400)), (2, 101, "2013-01-02 00:00:00", _line("B", 1, 86_400)),
+            (3, 50, "2012-06-01 00:00:00", _line("C", 3, 86_400)), (4, 105, "2013-01-09 00:00:00", _line("A", 5, 86_400)),
+            (5, 90, "2012-11-04 05:40:00", _line("B", 1, 0)), (6, 91, "2013-11-03 06:10:00", _line("B", 5, 0)),
+            (7, 92, "2013-11-03 05:50:00", _line("B", 2, 0))]
+    lines = [(i, "f", dt.datetime.fromisoformat(t).replace(tzinfo=dt.timezone.utc), v) for i, _, t, v in rows]
+    return [spark.createDataFrame([line], "line_id long, source_file string, ingest_ts timestamp, value string")
+            for line in lines]
+
+
+def test_late_lines_count_whatever_the_session_zone(spark, far_apart, scratch):
+    everything = far_apart[0]
+    for frame in far_apart[1:]:
+        everything = everything.union(frame)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = _stream_each(spark, f"{scratch}/bias", "review_lines", far_apart, feed.user_bias_stream)
+        users = {r["user_key"]: r["mean_rating"] for r in feed.read_user_bias(spark, out).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert users == {"A": 5.0, "B": 5.0, "C": 3.0}
+    out = _stream_each(spark, f"{scratch}/days", "review_lines", far_apart, feed.daily_ratings_stream)
+    days = {str(r["review_day"]): r["ratings"] for r in feed.read_daily_ratings(spark, out).collect()}
+    assert days == {"1970-01-01": 3, "1970-01-02": 3}
+    out = _stream_each(spark, f"{scratch}/copies", "review_lines", far_apart[::-1], feed.earliest_copy_stream)
+    assert sorted(r["line_id"] for r in feed.read_earliest_copies(spark, out).collect()) == [1, 2, 3, 5, 6, 7]
+
+
+def test_relogged_trials_replace_winners_across_batches(spark, data_dir, scratch):
+    trials = spark.read.parquet(f"{data_dir}/sf0.01/tuning_trials.parquet")
+    parts = [trials.filter(F.pmod(F.xxhash64("trial_row"), F.lit(4)) == k) for k in range(4)]
+    out = _stream_each(spark, scratch, "tuning_trials", parts, feed.tuning_best_stream)
+    assert spark_rows(feed.read_tuning_best(spark, out)) == spark_rows(tuning.best_setting(tuning.tuning_log(trials)))
+
+
+def test_merging_in_any_order_and_twice(spark, landed, scratch):
+    lines, staged = landed
+    table = RatingsTable(spark, scratch)
+    for k in (3, 1, 0, 2, 1):
+        table.merge(spark.read.parquet(f"{staged}/part{k}"), batch_id=f"part{k}")
+    batch = ingest.latest_per_pair(ingest.parse_ratings(lines, keep=("ingest_ts",)))
+    assert spark_rows(table.read()) == spark_rows(batch)
+    assert spark_rows(table.quarantine()) == spark_rows(ingest.invalid_review_lines(lines))
