@@ -26,12 +26,14 @@ def fit_encoded(
     max_iter: int = 20,
     reg_param: float = 0.1,
     seed: int = 590,
-    blocks: int = 8,
+    blocks: int = None,
 ):
     """Fit ALS on ``user_id, item_id, <rating_col>``; return (user factors, item factors).
 
-    Each factor table is ``id int, features array<float>``.
+    Each factor table is ``id int, features array<float>``. ``blocks`` cuts users and items for
+    the fit, one block per core of the cluster by default; a fit repeats exactly when it is equal.
     """
+    blocks = blocks or encoded.sparkSession.sparkContext.defaultParallelism
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
         userCol="user_id", itemCol="item_id", ratingCol=rating_col,
@@ -59,7 +61,7 @@ def fit_factors(
     reg_param: float = 0.1,
     seed: int = 590,
     rating_col: str = "rating",
-    blocks: int = 8,
+    blocks: int = None,
 ) -> DataFrame:
     """Fit factors to ``user_key, item_key, <rating_col>``; one row per entity and side."""
     users = dense_ids(history.select("user_key"), "user_key")

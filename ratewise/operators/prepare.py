@@ -8,6 +8,8 @@ partition (one item may hold a tenth of all ratings) on its own.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +57,7 @@ def support_filters(ratings: DataFrame, item_min: int = 25, user_min: int = 10)
 
 
 def k_core_rounds(
-    ratings: DataFrame, item_min: int = 25, user_min: int = 10, max_rounds: int = 1000,
-    distinct_counts: bool = True,
+    ratings: DataFrame, item_min: int = 25, user_min: int = 10, distinct_counts: bool = True,
 ):
     """Yield ``(round, rows, stats)`` from the input (round 0) to the k-core.
 
@@ -68,7 +69,7 @@ def k_core_rounds(
     and items, counted in one pass; the rounds stop once a round removes nothing.
     """
     current = materialize(ratings.select(*RATING_COLUMNS))
-    for round_no in range(max_rounds + 1):
+    for round_no in itertools.count():
         counts = [F.count(F.lit(1)).alias("ratings")]
         if distinct_counts:
             counts += [F.count_distinct("user_key").alias("users"),
@@ -82,21 +83,19 @@ def k_core_rounds(
         users = _supported(current, "user_key", user_min)
         pruned = current.join(items, "item_key", "left_semi").join(users, "user_key", "left_semi")
         current = materialize(pruned.select(*RATING_COLUMNS))
-    raise RuntimeError("k-core pruning did not converge")
 
 
 def k_core_prune(
-    ratings: DataFrame, item_min: int = 25, user_min: int = 10, max_rounds: int = 1000
+    ratings: DataFrame, item_min: int = 25, user_min: int = 10
 ) -> DataFrame:
     """The largest subset where every item has ``item_min`` and every user ``user_min`` rows."""
-    for _, rows, _ in k_core_rounds(ratings, item_min, user_min, max_rounds,
-                                    distinct_counts=False):
+    for _, rows, _ in k_core_rounds(ratings, item_min, user_min, distinct_counts=False):
         core = rows
     return core
 
 
 def k_core_counts(
-    ratings: DataFrame, item_min: int = 25, user_min: int = 10, max_rounds: int = 1000
+    ratings: DataFrame, item_min: int = 25, user_min: int = 10
 ) -> DataFrame:
     """``round, ratings, users, items, removed``: what is left after each pruning round.
 
@@ -106,7 +105,7 @@ def k_core_counts(
     """
     rows = []
     previous = None
-    for round_no, _, stats in k_core_rounds(ratings, item_min, user_min, max_rounds):
+    for round_no, _, stats in k_core_rounds(ratings, item_min, user_min):
         removed = 0 if previous is None else previous - stats["ratings"]
         rows.append((round_no, stats["ratings"], stats["users"], stats["items"], removed))
         previous = stats["ratings"]

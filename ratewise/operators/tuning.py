@@ -110,10 +110,11 @@ def write_run(trials: DataFrame, out_root: str, input_name: str, started_at: str
     log = tuning_log(trials)
     best = best_setting(log)
     for name, table in (("tuning_log", log), ("best_setting", best)):
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One task per run and table, so that a run is one file.
+        (table.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(f"{base}/{name}"))
-    written_log = spark.read.parquet(f"{base}/tuning_log")
-    written_best = spark.read.parquet(f"{base}/best_setting")
+    written_log = spark.read.schema(log.schema).parquet(f"{base}/tuning_log")
+    written_best = spark.read.schema(best.schema).parquet(f"{base}/best_setting")
     log_rows = written_log.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
     best_rows = written_best.groupBy("run_id").agg(F.count(F.lit(1)).alias("_b"))
     runs = log_rows.join(best_rows, "run_id", "left")

@@ -61,7 +61,7 @@ class Config:
     k: int = 5
     grid: Grid = field(default_factory=Grid)
     als_seed: int = 590
-    als_blocks: int = 8
+    als_blocks: int = None  # blocks of users and of items in every fit; None: one per core of the cluster
 
 
 def prepare_splits(lines: DataFrame, config: Config = Config()) -> DataFrame:
@@ -81,6 +81,7 @@ class Experiment:
         self.splits = materialize(splits.select(*prepare.SPLIT_COLUMNS))
         self.history = prepare.train_dev(self.splits)
         self.biases = B.Biases.fit(self.history)
+        self.als_blocks = config.als_blocks or splits.sparkSession.sparkContext.defaultParallelism
         self._encoded = None
         self._dictionary = None
 
@@ -113,7 +114,7 @@ class Experiment:
 
     def fit(self, rows: DataFrame, rating_col: str, rank: int, max_iter: int, reg_param: float):
         return fit_encoded(
-            rows, rating_col, rank, max_iter, reg_param, self.config.als_seed, self.config.als_blocks
+            rows, rating_col, rank, max_iter, reg_param, self.config.als_seed, self.als_blocks
         )
 
     @staticmethod
@@ -125,52 +126,48 @@ class Experiment:
             "prediction", dot(F.col("_p"), F.col("_q"))
         ).drop("_p", "_q")
 
-    def run_trial(self, model: str, train: DataFrame, dev: DataFrame, biases: B.Biases,
+    def run_trial(self, model: str, train: DataFrame, dev: DataFrame,
                   rank: int, max_iter: int, reg_param: float) -> float:
         """Fit one setting on ``train`` and return its RMSE on ``dev`` (original scale)."""
         rating_col = "rating" if model == "raw" else "residual"
         uf, itf = self.fit(train, rating_col, rank, max_iter, reg_param)
         scored = self.predict_ids(dev, uf, itf)
         if model == "residual":
-            scored = scored.withColumn("prediction", F.col("prediction") + biases.offset())
+            scored = scored.withColumn("prediction", F.col("prediction") + F.col("offset"))
         row = scored.agg(
             F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse")
         ).first()
         return row["rmse"]
 
     def tuning_inputs(self, model: str, biases: B.Biases):
-        """(train rows, dev rows) with ids; residual models get residuals and biases attached."""
+        """(train rows, dev rows) with ids; residual models get residuals and offsets."""
         train = self.encoded.filter(F.col("split") == "train")
         dev = self._ids(self.kept("dev"))
         if model == "residual":
             train = materialize(biases.attach(train).withColumn(
                 "residual", F.col("rating") - biases.offset()))
-            dev = materialize(biases.attach(dev))
-        return train, dev
+            dev = biases.attach(dev).withColumn("offset", biases.offset())
+        return train, materialize(dev)
 
     def grid_search(self, models=("raw", "residual"), biases: B.Biases = None,
-                    done: dict = None, on_trial=None, max_new_trials: int = None) -> list:
+                    done: dict = None, on_trial=None) -> list:
         """Log rows ``(model, trial, rank, max_iter, reg_param, rmse)`` for every setting.
 
         ``done`` maps ``(model, trial)`` to an already logged rmse, which is kept
-        and not refitted; ``on_trial`` is called with each newly finished row;
-        ``max_new_trials`` stops after that many fits (a time-boxed run).
+        and not refitted; ``on_trial`` is called with each newly finished row.
         """
         biases = biases or self.biases
         done = done or {}
-        rows, fitted = [], 0
+        rows = []
         for model in models:
             inputs = None
             for trial, rank, max_iter, reg_param in self.config.grid.settings():
                 if (model, trial) in done:
                     rmse = done[(model, trial)]
                 else:
-                    if max_new_trials is not None and fitted >= max_new_trials:
-                        continue
                     if inputs is None:
                         inputs = self.tuning_inputs(model, biases)
-                    rmse = self.run_trial(model, *inputs, biases, rank, max_iter, reg_param)
-                    fitted += 1
+                    rmse = self.run_trial(model, *inputs, rank, max_iter, reg_param)
                     if on_trial is not None:
                         on_trial(Row(model=model, trial=trial, rank=rank, max_iter=max_iter,
                                      reg_param=float(reg_param), rmse=rmse))

@@ -71,12 +71,9 @@ def review_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratings_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into a ratings table one landed file at a time."""
-    out = scratch_path(spark, "ratings_upsert")
-    lines = _lines(spark, tables_dir)
-    table = upsert.RatingsTable(spark, out)
-    for source_file in upsert.landed_files(lines):
-        table.merge(lines.filter(F.col("source_file") == source_file), batch_id=source_file)
+    """Merge all landed files into a ratings table, in one pass over them."""
+    table = upsert.RatingsTable(spark, scratch_path(spark, "ratings_upsert"))
+    table.merge(_lines(spark, tables_dir), batch_id="landed")
     return table.read()
 
 
@@ -211,7 +208,7 @@ def residualize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _experiment(spark, tables_dir, config=X.Config()):
-    return X.Experiment(_splits(spark, tables_dir), config)
+    return X.Experiment(prepare.split_ratings(_pruned(spark, tables_dir)), config)
 
 
 def top_k_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,9 +250,9 @@ def grid_search_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid_search_resume(exp, scratch_path(spark, "trial_log"))
 
 
-def _refit(spark, tables_dir):
+def _refit(spark, tables_dir, models=("raw", "residual")):
     exp = _experiment(spark, tables_dir)
-    log = exp.log_frame(exp.grid_search())
+    log = exp.log_frame(exp.grid_search(models=models))
     return exp, exp.refit_best(log)
 
 
@@ -274,8 +271,8 @@ def compare_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit the winning raw model and write user-user and item-item cosine tables."""
-    exp, refitted = _refit(spark, tables_dir)
-    raw = refitted.filter(F.col("model") == "raw").select(
+    refitted = _refit(spark, tables_dir, models=("raw",))[1]
+    raw = refitted.select(
         F.lit("refit").alias("run_id"), "side", "entity_key", "features")
     pairs = similarity.factor_similarity(raw).drop("run_id")
     return similarity.write_similarity(pairs, scratch_path(spark, "review_similarity"))

@@ -25,7 +25,9 @@ def read_trial_log(spark, log_path: str) -> DataFrame:
     try:
         stored = spark.read.schema(STORED_SCHEMA).parquet(log_path)
         stored.limit(1).count()
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = spark.createDataFrame([], STORED_SCHEMA)
     value = F.struct("rank", "max_iter", "reg_param", "rmse")
     latest = stored.groupBy("model", "trial").agg(F.max_by(value, "logged_at").alias("_v"))
@@ -33,8 +35,11 @@ def read_trial_log(spark, log_path: str) -> DataFrame:
 
 
 def grid_search_resume(exp: Experiment, log_path: str, models=("raw", "residual"),
-                       max_new_trials: int = None) -> DataFrame:
-    """Fit the trials missing from the log at ``log_path``; return the consolidated log."""
+                       on_trial=None) -> DataFrame:
+    """Fit the trials missing from the log at ``log_path``; return the consolidated log.
+
+    ``on_trial`` is called with each new row after it is logged.
+    """
     spark = exp.splits.sparkSession
     done = {(r["model"], r["trial"]): r["rmse"]
             for r in read_trial_log(spark, log_path).collect()}
@@ -43,8 +48,10 @@ def grid_search_resume(exp: Experiment, log_path: str, models=("raw", "residual"
         stamped = (row["model"], row["trial"], row["rank"], row["max_iter"], row["reg_param"],
                    row["rmse"], datetime.now(timezone.utc))
         spark.createDataFrame([stamped], STORED_SCHEMA).write.mode("append").parquet(log_path)
+        if on_trial is not None:
+            on_trial(row)
 
-    exp.grid_search(models=models, done=done, on_trial=append, max_new_trials=max_new_trials)
+    exp.grid_search(models=models, done=done, on_trial=append)
     return read_trial_log(spark, log_path).select(
         "model", F.col("trial").cast("int"), F.col("rank").cast("int"),
         F.col("max_iter").cast("int"), "reg_param", "rmse")

@@ -56,17 +56,3 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition an input that arrives in fewer partitions than the cluster has cores.
-
-    A small or unsplittable input (one gzipped file, one Parquet row group)
-    would otherwise run its heavy row-wise work in a single task. Inputs that
-    already have enough partitions are left alone, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -21,13 +21,23 @@ def _rounded(df):
     return sorted((*r[:5], round(r[5], 9)) for r in map(tuple, df.collect()))
 
 
+def _stop_after(trials):
+    """A callback that stops the run once so many trials are logged."""
+    left = iter(range(trials - 1))
+
+    def on_trial(row):
+        if next(left, None) is None:
+            raise InterruptedError
+    return on_trial
+
+
 def test_resume_after_stops_equals_one_run(spark, exp, tmp_path):
     full = _rounded(exp.log_frame(exp.grid_search()))
     log = str(tmp_path / "log")
-    first = grid_search_resume(exp, log, max_new_trials=3)
-    assert first.count() == 3
-    again = grid_search_resume(exp, log, max_new_trials=2)
-    assert again.count() == 5
+    for trials, logged in ((3, 3), (2, 5)):
+        with pytest.raises(InterruptedError):
+            grid_search_resume(exp, log, on_trial=_stop_after(trials))
+        assert read_trial_log(spark, log).count() == logged
     assert _rounded(grid_search_resume(exp, log)) == full
     before = spark.read.parquet(log).count()
     assert _rounded(grid_search_resume(exp, log)) == full
@@ -47,7 +57,7 @@ def test_report_has_nineteen_rows(spark, data_dir, tmp_path):
 def test_residual_at_heavy_regularisation_matches_strong_baseline(spark, exp):
     biases = exp.biases
     train, dev = exp.tuning_inputs("residual", biases)
-    rmse = exp.run_trial("residual", train, dev, biases, 2, 5, 1e6)
+    rmse = exp.run_trial("residual", train, dev, 2, 5, 1e6)
     from ratewise.operators import baselines as B
     from ratewise.operators.metrics import rmse as rmse_of
     strong = B.predict_baseline(exp.kept("dev"), biases).filter("model = 'strong'")

@@ -40,6 +40,12 @@ def test_relogged_trials_keep_latest_and_report_restarts(spark):
     assert summary[("raw", 5, 1.0)] == (1, 0, 0)
 
 
+def test_write_run_without_any_winner(spark, scratch):
+    log = _log(spark, [("raw", 0, 5, 0.1, None), ("raw", 1, 5, 1.0, float("nan"))])
+    out = tuning.write_run(log, scratch, "trials", "20200101T000000").collect()
+    assert {(r["run_id"], r["table_name"]): r["rows"] for r in out} == {("r", "tuning_log"): 2, ("r", "best_setting"): 0}
+
+
 def test_write_run_reads_back(spark, scratch):
     log = _log(spark, [("raw", 0, 5, 0.1, 1.0), ("raw", 1, 5, 1.0, 0.8), ("residual", 0, 5, 0.1, None)])
     out = tuning.write_run(log, scratch, "trials", "20200101T000000")
