@@ -6,6 +6,9 @@ piece scores; expected piece counts over the words of the corpus sharpen them. W
 the corpus also span the lattice as pieces of their own, discounted by what the corpus has
 not shown yet, so frequent words cost what their counts say and new ones what their parts say.
 
+Texts of different kinds (languages, say) use different words. Words are therefore also counted
+by kind, and a text's probability is the sum over all kinds: which one it is stays open.
+
 Counts cover all training documents. Most tokens belong to the FREQUENT_WORDS most frequent
 words, which every task gets as a table of fixed size; the rest meet their counts in a join.
 """
@@ -28,6 +31,7 @@ from ratewise.llm.tables import stored
 
 FREQUENT_WORDS = 200_000
 TRAINING_ROUNDS = 1  # passes over the distinct words that sharpen the piece scores
+KINDS = 8  # kinds of texts told apart; the largest ones, all others count as one
 BASE_COUNT = 0.1  # added to every count of the plain word model
 START = "▁"  # marks the first piece of a word in the vocabulary
 STOP = ""  # scored after the last piece of a word
@@ -107,51 +111,92 @@ def _byte_pieces(char: str) -> list[str]:
     return [f"<0x{b:02X}>" for b in char.encode()]
 
 
+@dataclass(frozen=True)
+class Totals:
+    """Training words (all, distinct, seen once and twice) and texts, of one kind or of all."""
+
+    words: int
+    distinct: int
+    once: int
+    twice: int
+    texts: int
+
+    def share(self, count: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        """Log probability of words by their count, discounted in favour of another log probability."""
+        if not self.words:
+            return otherwise
+        discount = (self.once + 0.5) / (self.once + 2 * self.twice + 1)
+        with np.errstate(divide="ignore"):  # the other probability may be too small for a plain sum
+            return np.logaddexp(np.log(np.maximum(count - discount, 0) / self.words),
+                                np.log(discount * self.distinct / self.words) + otherwise)
+
+
 @dataclass(frozen=True)
 class WordModel:
     """Totals of the training words and the piece scores; the word counts stay a table."""
 
     scores: dict[str, float]
-    words: int
-    distinct: int
-    ends: int
-    discount: float
+    total: Totals
+    kinds: tuple[Totals, ...]
 
     def base(self, count: np.ndarray) -> np.ndarray:
-        tokens, kinds = self.words + self.ends, self.distinct + (self.ends > 0)
-        return np.log10((count + BASE_COUNT) / (tokens + BASE_COUNT * (kinds + 1)))
-
-    def score(self, count: np.ndarray, lattice: np.ndarray) -> np.ndarray:
-        """log10 of a word's probability from its count and its log probability by pieces."""
-        total = max(self.words, 1)
-        unseen = self.discount * self.distinct / total if self.words else 1.0
-        whole = np.maximum(count - self.discount, 0) / total
-        more = np.log10(1 - self.end_share())
-        with np.errstate(divide="ignore"):  # the lattice may be too small for a plain sum
-            return more + np.logaddexp(np.log(whole), np.log(unseen) + lattice) / np.log(10)
+        tokens, distinct = self.total.words + self.total.texts, self.total.distinct + (self.total.texts > 0)
+        return np.log10((count + BASE_COUNT) / (tokens + BASE_COUNT * (distinct + 1)))
+
+    def score(self, counts: np.ndarray, lattice: np.ndarray) -> np.ndarray:
+        """log10 of each word's probability in each kind, from its counts and its log probability by pieces."""
+        general = self.total.share(counts.sum(axis=1), lattice)
+        by_kind = [kind.share(counts[:, k], general) for k, kind in enumerate(self.kinds)]
+        return np.column_stack(by_kind) / np.log(10) + np.log10(1 - self.end_share())
 
     def end_share(self) -> float:
-        return (self.ends + 0.5) / (self.words + self.ends + 1)
+        return (self.total.texts + 0.5) / (self.total.words + self.total.texts + 1)
+
+    def kind_shares(self) -> list[float]:
+        return [(kind.texts + 1) / (self.total.texts + len(self.kinds)) for kind in self.kinds]
+
+
+def text_kinds(learned: DataFrame, kind_col: str) -> Column:
+    """The number of a row's kind: 1 and up for the largest kinds of the rows to learn from, else 0."""
+    top = learned.filter(F.col(kind_col).isNotNull()).groupBy(F.col(kind_col).alias("kind")).count().orderBy(
+        F.desc("count"), "kind").limit(KINDS - 1).collect()
+    return sum((F.when(F.col(kind_col) == r["kind"], k).otherwise(0) for k, r in enumerate(top, 1)), F.lit(0))
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
-    """word and its count in training rows, 0 for words that only other rows have."""
+    """word, its count in training rows (0 for words that only other rows have), and its counts by kind."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
+        counts: list[Counter] = [Counter() for _ in range(KINDS)]
+
+        def counted() -> pd.DataFrame:
+            return pd.concat([pd.DataFrame({"word": list(c), "kind": k, "count": list(c.values())})
+                              for k, c in enumerate(counts)])
+
         for batch in batches:
-            for learn, text in zip(batch["learn"], batch["text"]):
+            for learn, kind, text in zip(batch["learn"], batch["kind"], batch["text"]):
                 words = text.lower().split()
                 if learn:
-                    counts.update(words)
+                    counts[kind].update(words)
                 else:
-                    counts.update(dict.fromkeys(words, 0))
-                if len(counts) > _FLUSH_WORDS:
-                    yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
-                    counts = Counter()
-        yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
+                    counts[kind].update(dict.fromkeys(words, 0))
+                if sum(map(len, counts)) > _FLUSH_WORDS:
+                    yield counted()
+                    counts = [Counter() for _ in range(KINDS)]
+        yield counted()
+
+    by_kind = [F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)) for k in range(KINDS)]
+    return rows.select("learn", "kind", "text").mapInPandas(count, "word binary, kind int, count long").groupBy("word").agg(
+        F.sum("count").alias("count"), F.array(*by_kind).alias("counts"))
+
 
-    return rows.select("learn", "text").mapInPandas(count, "word binary, count long").groupBy("word").agg(
-        F.sum("count").alias("count"))
+def _totals(counts: DataFrame, rows: DataFrame) -> list[Totals]:
+    """Totals of all kinds together, then of each kind."""
+    columns = [F.col("count")] + [F.get("counts", F.lit(k)) for k in range(KINDS)]
+    sums = counts.agg(*[f for c in columns for f in (
+        F.coalesce(F.sum(c), F.lit(0)), F.count_if(c > 0), F.count_if(c == 1), F.count_if(c == 2))]).first()
+    texts = {r["kind"]: r["count"] for r in rows.filter("learn").groupBy("kind").count().collect()}
+    texts = [sum(texts.values())] + [texts.get(k, 0) for k in range(KINDS)]
+    return [Totals(*sums[4 * k:4 * k + 4], texts[k]) for k in range(KINDS + 1)]
 
 
 def _trained_scores(counts: DataFrame, weights: dict[str, float], rounds: int) -> dict[str, float]:
@@ -179,75 +224,83 @@ def _trained_scores(counts: DataFrame, weights: dict[str, float], rounds: int) -
 
 
 def _with_lattice(counts: DataFrame, model: WordModel) -> DataFrame:
-    """word, count, base and score of every word."""
+    """word, count, base and scores (by kind) of every word."""
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = Lattice(model.scores)
         for batch in batches:
             logs = np.array([lattice.log_probability(w.decode()) for w in batch["word"]], dtype=float)
-            n = batch["count"].to_numpy(dtype=float)
-            yield batch.assign(base=model.base(n), score=model.score(n, logs))
+            by_kind = np.array(batch.pop("counts").tolist(), dtype=float).reshape(-1, KINDS)
+            yield batch.assign(base=model.base(batch["count"].to_numpy(dtype=float)),
+                               scores=list(model.score(by_kind, logs)))
 
-    return counts.mapInPandas(scored, "word binary, count long, base double, score double")
+    return counts.mapInPandas(scored, "word binary, count long, base double, scores array<double>")
 
 
 def score_texts(docs: DataFrame, vocabulary_path: str, learn: Column, id_col: str = "doc_id",
-                text_col: str = "text", rounds: int = TRAINING_ROUNDS) -> DataFrame:
+                text_col: str = "text", kind_col: str | None = None, rounds: int = TRAINING_ROUNDS) -> DataFrame:
     """Score every whole text after learning from the rows for which ``learn`` holds.
 
     Words are lower-cased (A-Z) and split at ASCII white space; one end follows the last.
-    Returns the id, held_out, n_tokens (with the end), n_known (seen in training),
-    train_tokens, base_score (a plain word model) and score, both log10 probabilities. Null
-    and empty texts are just an end. Repeated rows are scored one by one. Without training
-    rows, pieces alone give the score. Other columns of the input are left out.
+    ``kind_col`` names a column that tells kinds of texts apart while learning; a text's own
+    value plays no part in its score. Returns the id, held_out, n_tokens (with the end), n_known
+    (seen in training), train_tokens, base_score (a plain word model) and score, both log10
+    probabilities. Null and empty texts are just an end. Repeated rows are scored one by one.
+    Without training rows, pieces alone give the score. Other columns of the input are left out.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                       F.coalesce(learn, F.lit(False)).alias("learn"), text_bytes(F.col(text_col)).alias("text"))
+    learn = F.coalesce(learn, F.lit(False))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), learn.alias("learn"),
+                       (text_kinds(docs.filter(learn), kind_col) if kind_col else F.lit(0)).alias("kind"),
+                       text_bytes(F.col(text_col)).alias("text"))
     counts = stored(word_counts(rows))
-    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("words"), F.count_if(F.col("count") > 0).alias("distinct"),
-                        F.count_if(F.col("count") == 1).alias("once"), F.count_if(F.col("count") == 2).alias("twice")).first()
-    model = WordModel(
-        _trained_scores(counts, vocabulary(vocabulary_path), rounds), totals["words"], totals["distinct"],
-        rows.filter("learn").count(), (totals["once"] + 0.5) / (totals["once"] + 2 * totals["twice"] + 1))
-    order = [F.desc("count"), F.asc("word")]
-    frequent = _with_lattice(counts.orderBy(*order).limit(FREQUENT_WORDS), model).toArrow()
-    table = {w: (c > 0, b, s) for w, c, b, s in zip(*(frequent[c].to_pylist() for c in frequent.column_names))}
-    last = max(zip((-c for c in frequent["count"].to_pylist()), frequent["word"].to_pylist()), default=(0, b""))
+    total, *kinds = _totals(counts, rows)
+    model = WordModel(_trained_scores(counts, vocabulary(vocabulary_path), rounds), total, tuple(kinds))
+    frequent = _with_lattice(counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS), model).toArrow()
+    words = frequent["word"].to_pylist()
+    places = dict(zip(words, range(len(words))))
+    n_seen = frequent["count"].to_numpy()
+    base_scores = frequent["base"].to_numpy()
+    kind_scores = np.array(frequent["scores"].to_pylist(), dtype=float).reshape(-1, KINDS)
+    last = max(zip((-n_seen).tolist(), words), default=(0, b""))
     others = counts.filter((F.col("count") < -last[0]) | (F.col("count") == -last[0]) & (F.col("word") > F.lit(last[1])))
-    kind = rows.schema["id"].dataType.simpleString()
-    end_score, end_base = math.log10(model.end_share()), float(model.base(np.array([model.ends]))[0])
+    id_type = rows.schema["id"].dataType.simpleString()
+    end_score, end_base = math.log10(model.end_share()), float(model.base(np.array([total.texts]))[0])
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """For each text a row with the sums over frequent words, and a row for each other word."""
         for batch in batches:
             out = []
             for row, key, learned, text in zip(batch["row"], batch["id"], batch["learn"], batch["text"]):
-                words = text.lower().split()
-                known, base, score = int(model.ends > 0), end_base, end_score
-                for word, n in Counter(words).items():
-                    entry = table.get(word)
-                    if entry is None:
-                        out.append((row, None, None, word, n, None, None, None, None))
-                    else:
-                        known += n * entry[0]
-                        base += n * entry[1]
-                        score += n * entry[2]
+                tokens = Counter(text.lower().split())
+                at = np.array([places.get(word, -1) for word in tokens], dtype=np.int64)
+                times = np.fromiter(tokens.values(), dtype=np.int64, count=len(tokens))
+                out += [(row, None, None, word, n, None, None, None, None)
+                        for (word, n), k in zip(tokens.items(), at) if k < 0]
+                at, n = at[at >= 0], times[at >= 0]
                 # No word holds a space, so this key meets no word in the join, and is spread evenly.
-                out.append((row, key, not learned, b" %d" % row, 0, len(words) + 1, known, base, score))
-            yield pd.DataFrame(out, columns=["row", "id", "held_out", "word", "n", "n_tokens", "known", "base", "score"])
+                out.append((row, key, not learned, b" %d" % row, 0, int(times.sum()) + 1,
+                            int(total.texts > 0) + int(n[n_seen[at] > 0].sum()), end_base + float(n @ base_scores[at]),
+                            end_score + n @ kind_scores[at]))
+            yield pd.DataFrame(out, columns=["row", "id", "held_out", "word", "n", "n_tokens", "known", "base", "scores"])
 
-    parts = rows.mapInPandas(sums, f"row long, id {kind}, held_out boolean, word binary, n long, "
-                                   "n_tokens long, known long, base double, score double")
-    rest = _with_lattice(others, model).toDF("word", "_count", "_base", "_score")
-    joined = parts.join(rest, "word", "left")
+    parts = rows.select("row", "id", "learn", "text").mapInPandas(
+        sums, f"row long, id {id_type}, held_out boolean, word binary, n long, n_tokens long, known long, base double, "
+              "scores array<double>")
+    rest = _with_lattice(others, model).toDF("word", "_count", "_base", "_scores")
 
-    def total(own: str, other: Column) -> Column:
+    def added(own: Column, other: Column) -> Column:
         return F.sum(F.coalesce(own, F.col("n") * other, F.lit(0)))
 
-    return joined.groupBy("row").agg(
+    by_kind = [added(F.get("scores", F.lit(k)), F.get("_scores", F.lit(k))) for k in range(KINDS)]
+    texts = parts.join(rest, "word", "left").groupBy("row").agg(
         F.max("id").alias(id_col), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-        total("known", (F.col("_count") > 0).cast("long")).alias("n_known"),
-        F.lit(model.words + model.ends).cast("long").alias("train_tokens"),
-        total("base", F.col("_base")).alias("base_score"), total("score", F.col("_score")).alias("score")).drop("row")
+        added(F.col("known"), (F.col("_count") > 0).cast("long")).alias("n_known"),
+        F.lit(total.words + total.texts).cast("long").alias("train_tokens"),
+        added(F.col("base"), F.col("_base")).alias("base_score"), F.array(*by_kind).alias("by_kind"))
+    best = F.array_max("by_kind")
+    shares = F.array(*map(F.lit, model.kind_shares()))
+    likeness = F.aggregate(F.zip_with("by_kind", shares, lambda s, share: share * F.pow(F.lit(10.0), s - best)),
+                           F.lit(0.0), lambda a, x: a + x)
+    return texts.withColumn("score", best + F.log10(likeness)).drop("row", "by_kind")
 
 
 def lm_score_report(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -257,4 +310,4 @@ def lm_score_report(spark: SparkSession, tables_dir: str, vocabulary_path: str |
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
-    return score_texts(documents(spark, tables_dir), path, learn)
+    return score_texts(documents(spark, tables_dir), path, learn, kind_col="lang")

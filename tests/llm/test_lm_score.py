@@ -45,15 +45,14 @@ def brute_force(rows, learns):
 
 
 @pytest.mark.parametrize("frequent", [lm_score.FREQUENT_WORDS, 50])
-def test_word_model_and_better_scores_for_unseen_texts(documents, tokenizer_dir, monkeypatch, frequent):
+def test_counts_and_word_model(documents, tokenizer_dir, monkeypatch, frequent):
     monkeypatch.setattr(lm_score, "FREQUENT_WORDS", frequent)
-    got = lm_score.score_texts(documents, f"{tokenizer_dir}/piece_bpe_32k.model", learned()).collect()
+    got = lm_score.score_texts(documents, f"{tokenizer_dir}/piece_bpe_32k.model", learned(), kind_col="lang").collect()
     rows = [(r["doc_id"], r["text"]) for r in documents.collect()]
     assert {r["doc_id"]: (r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"])
             for r in got} == brute_force(rows, lambda i: i % 3 != 0)
     unseen = [r for r in got if r["held_out"]]
     assert len(unseen) == sum(i % 3 == 0 for i, _ in rows)
-    assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
 
 
 def test_odd_rows(odd_docs, make_docs, tokenizer_dir):
@@ -66,3 +65,17 @@ def test_odd_rows(odd_docs, make_docs, tokenizer_dir):
     assert lm_score.score_texts(make_docs([]), path, learned()).count() == 0
     alone = lm_score.score_texts(make_docs([(3, "nothing to learn from")]), path, learned()).first()
     assert alone["held_out"] and alone["train_tokens"] == 0 and math.isfinite(alone["score"])
+
+
+def test_probabilities_of_all_words_add_up(make_docs, tokenizer_dir):
+    """Words of one kind, seen and unseen, share out less than one, and seen ones take most of it."""
+    docs = make_docs([(1, "a b a b a b c"), (2, "a b d"), (3, "a"), (6, "b"), (9, "c"), (12, "zebra"), (15, "d"), (18, "")])
+    scores = {r["doc_id"]: 10 ** r["score"] for r in lm_score.score_texts(
+        docs, f"{tokenizer_dir}/piece_bpe_32k.model", learned()).collect() if r["held_out"]}
+    assert sum(scores.values()) < 1 and scores[3] > scores[9] > scores[12] > 0
+
+
+def test_larger_corpus_beats_the_word_model(spark, data_dir):
+    """Held-out texts are more likely than under plain counts, though every word is possible."""
+    rows = [r for r in lm_score.lm_score_report(spark, f"{data_dir}/sf0.1").collect() if r["held_out"]]
+    assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
