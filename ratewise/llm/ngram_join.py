@@ -4,8 +4,8 @@ The overlap of all pairs of documents is the product of the document by n-gram i
 matrix with its transpose. It is computed in blocks, and only where a link is possible:
 
 * Equal sets of n-grams become one document first, however many copies there are.
-* Two linked sets share one of their rarest n-grams, and what follows it must leave room for
-  the overlap they need. Pairs below these bounds, which follow from the set sizes alone, go.
+* Two linked sets share one of their rarest n-grams. What follows it, and how many n-grams of
+  each range of hashes both have, bounds their overlap; pairs below what their sizes ask for go.
 * What is left falls into small groups. Each is cut into tiles of at most two blocks, by set
   size, and a tile's overlaps are the product of its two incidence blocks.
 
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.columns import documents, text_bytes
@@ -35,6 +35,8 @@ COUNTED_TOGETHER = 4_000_000  # n-grams that a task counts before it passes on t
 BLOCK_DOCUMENTS = 800
 COLUMNS_AT_ONCE = 4_096
 SLOT_BITS = 24
+PAIRED_HOLDERS = 50  # sets that share a rare n-gram and are compared in pairs before they form a group
+BINS = 64  # ranges of n-gram hashes; two sets share at most the smaller count of each
 
 
 def ngram_set(hasher: WindowHasher, text: bytes, length: int = NGRAM_WORDS) -> np.ndarray:
@@ -69,7 +71,7 @@ def _frequent_ngrams(rows: DataFrame, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _summaries(rows: DataFrame, kind: str, length: int, percent: int) -> DataFrame:
-    """Per text: set size, a 128-bit signature of the set, and its rarest n-grams."""
+    """Per text: set size, a 128-bit signature of the set, its rarest n-grams and its counts per bin."""
     frequent, counts = _frequent_ngrams(rows, length)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,31 +91,53 @@ def _summaries(rows: DataFrame, kind: str, length: int, percent: int) -> DataFra
                 mixed = ngrams * np.uint64(0x9FB21C651E98DF25)
                 mixed ^= mixed >> np.uint64(29)
                 out.append((n, int(ngrams.sum().view(np.int64)), int((mixed * mixed).sum().view(np.int64)),
-                            rare.view(np.int64)))
-            yield pd.DataFrame(out, columns=["n", "s1", "s2", "rare"]).assign(id=batch["id"].to_numpy())
+                            rare.view(np.int64), np.bincount(ngrams >> np.uint64(64 - BINS.bit_length() + 1), minlength=BINS)))
+            yield pd.DataFrame(out, columns=["n", "s1", "s2", "rare", "bins"]).assign(id=batch["id"].to_numpy())
 
-    return stored(rows.mapInPandas(summarise, f"id {kind}, n long, s1 long, s2 long, rare array<long>"), "ngram-sets")
+    return stored(rows.mapInPandas(summarise, f"id {kind}, n long, s1 long, s2 long, rare array<long>, bins array<int>"), "ngram-sets")
 
 
-def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a rare n-gram and can still reach the overlap that their sizes ask for."""
-    left = sets.select(F.posexplode("rare").alias("at", "ngram"), "id", "n").withColumn("room", F.col("n") - F.col("at"))
-    left = left.select("ngram", "id", "n", "room")
-    right = left.toDF("ngram", "id2", "n2", "room2")
-    enough = F.least("room", "room2") * (100 + percent) >= (F.col("n") + F.col("n2")) * percent
-    return left.join(right, "ngram").filter((F.col("id") < F.col("id2")) & enough).select("id", "id2")
+def _size_class(percent: int) -> Column:
+    """Linked sets are in one class of sizes or in two neighbouring ones."""
+    return F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9)
+
+
+def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ids whose connected groups hold every link: sharers of a rare n-gram, alike in size.
+
+    Where few sets share one, each pair must still be able to reach the overlap that the sizes
+    ask for, by what follows the n-gram and by the counts per bin of hashes. Where many do,
+    each is only tied to the first of them, so that links stay as few as the sets.
+    """
+    rare = sets.select(F.posexplode("rare").alias("at", "ngram"), "id", "n").select(
+        "ngram", "id", "n", (F.col("n") - F.col("at")).alias("room"))
+    shared = rare.groupBy("ngram").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    slot, own = F.pmod("ngram", F.lit(1 << SLOT_BITS)), _size_class(percent)
+    placed = stored(only_slots(rare, slot, shared, slot).withColumn("class", F.explode(F.array(own, own + 1))), "shared-ngrams")
+    sizes = placed.groupBy("ngram", "class").agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("first"))
+    holders = stored(placed.join(sizes.filter("holders > 1"), ["ngram", "class"]), "holders")
+    crowds = holders.filter((F.col("holders") > PAIRED_HOLDERS) & (F.col("id") != F.col("first"))).select("first", "id")
+
+    few = holders.filter(F.col("holders") <= PAIRED_HOLDERS).select("ngram", "class", "id", "n", "room")
+    needed = (F.col("n") + F.col("n2")) * percent
+    pairs = few.join(few.toDF("ngram", "class", "id2", "n2", "room2"), ["ngram", "class"]).filter(
+        (F.col("id") < F.col("id2")) & (F.least("room", "room2") * (100 + percent) >= needed)).select(
+        "id", "id2", needed.alias("needed")).distinct()
+    bins = sets.select("id", "bins")
+    common = sum((F.least(F.get("bins", F.lit(k)), F.get("bins2", F.lit(k))) for k in range(BINS)), F.lit(0))
+    close = pairs.join(bins, "id").join(bins.toDF("id2", "bins2"), "id2").filter(common * (100 + percent) >= F.col("needed"))
+    return close.select("id", "id2").union(crowds.distinct())
 
 
 def _tiles(groups: DataFrame, percent: int) -> DataFrame:
     """id and tile of every document: any two of a group that may be linked meet in one tile.
 
     A group of up to BLOCK_DOCUMENTS is one tile. Larger ones are cut by set size into classes
-    a factor of the least similarity apart, and these by hash into blocks; linked sets lie in one class or in two
-    neighbouring ones.
+    a factor of the least similarity apart, and these by hash into blocks; linked sets lie in
+    one class or in two neighbouring ones.
     """
     sized = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
-    step = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9)
-    sized = sized.withColumn("class", F.when(F.col("size") > BLOCK_DOCUMENTS, step).otherwise(0))
+    sized = sized.withColumn("class", F.when(F.col("size") > BLOCK_DOCUMENTS, _size_class(percent)).otherwise(0))
     cells = sized.groupBy("component", "class").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
     placed = sized.join(cells, ["component", "class"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     blocks = cells.select("component", "class", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
@@ -177,17 +201,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """id, n_shingles and component_id (the smallest id reachable by links) of every row.
 
     Texts are lower-cased (A-Z) and split at ASCII white space; two link when their sets of
-    word n-grams have a Jaccard similarity of ``percent`` or more. Null texts and texts without words have
-    no n-grams and link with nothing. Repeated rows are grouped together. Rows with a null id
+    word n-grams have a Jaccard similarity of ``percent`` or more. Null texts and texts without
+    words have no n-grams and link with nothing. Repeated rows are grouped together. Rows with a null id
     take no part and have a null component. An empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_bytes(F.col(text_col)).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     summaries = _summaries(rows, kind, ngram_words, percent)
     equal = stored(summaries.filter("n > 0 and id is not null").groupBy("n", "s1", "s2").agg(
-        F.min("id").alias("first"), F.first("rare").alias("rare")), "distinct-sets")
-    sets = equal.select(F.col("first").alias("id"), "n", "rare")
-    coarse = components(_possible_pairs(sets, percent)).withColumnRenamed("node", "id")
+        F.min("id").alias("first"), F.first("rare").alias("rare"), F.first("bins").alias("bins")), "distinct-sets")
+    sets = equal.select(F.col("first").alias("id"), "n", "rare", "bins")
+    coarse = components(_possible_links(sets, percent)).withColumnRenamed("node", "id")
     tiles = stored(_tiles(sets.select("id", "n").join(coarse, "id"), percent), "tiles")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -56,8 +56,9 @@ def family(rng, first_id, copies, words=60, edits=2):
     return [(first_id + k, " ".join(t)) for k, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("block", [ngram_join.BLOCK_DOCUMENTS, 20])
-def test_chains_of_near_copies(make_docs, monkeypatch, block):
+@pytest.mark.parametrize("block, paired", [(ngram_join.BLOCK_DOCUMENTS, 1_000), (20, 10)])
+def test_chains_of_near_copies(make_docs, monkeypatch, block, paired):
+    monkeypatch.setattr(ngram_join, "PAIRED_HOLDERS", paired)
     monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", block)
     rng = random.Random(block)
     rows = family(rng, 0, 150) + family(rng, 1_000, 40, 200, 6) + family(rng, 2_000, 60, 12, 1)
