@@ -114,7 +114,17 @@ def similar_pairs_above(factors: DataFrame, min_cosine: float = 0.3,
     return pairs.filter(F.col("cosine").isNotNull() & (F.col("cosine") >= min_cosine))
 
 
-def lsh_bands(min_cosine: float, recall: float = 0.99, bits: int = 8) -> int:
+def signature_bits(vecs: DataFrame) -> int:
+    """Bits of a band: log2 of the largest run's vectors, at least 8.
+
+    A bucket then holds few unrelated vectors however large a run grows, so the
+    candidates grow far slower than the square of its size.
+    """
+    largest = vecs.groupBy("run_id").count().agg(F.max("count")).first()[0] or 1
+    return max(8, math.ceil(math.log2(largest)))
+
+
+def lsh_bands(min_cosine: float, recall: float, bits: int) -> int:
     """Bands needed so a pair at exactly ``min_cosine`` is a candidate with probability ``recall``.
 
     One hyperplane separates two vectors at angle θ with probability θ/π, so a
@@ -153,12 +163,25 @@ def _band_signatures(bands: int, bits: int, seed: int):
     return signatures
 
 
+def banded(vecs: DataFrame, min_cosine: float, recall: float, seed: int) -> DataFrame:
+    """One row per vector and band; rows of equal ``_g`` (run, band and bucket) are candidates."""
+    bits = signature_bits(vecs)
+    signed = vecs.withColumn(
+        "_buckets", _band_signatures(lsh_bands(min_cosine, recall, bits), bits, seed)(F.col("features")))
+    return signed.select(
+        "run_id", "key", "features", "norm", "_buckets",
+        F.posexplode("_buckets").alias("_band", "_bucket"),
+    ).withColumn(
+        "_g", F.concat_ws("|", "run_id", F.col("_band").cast("string"),
+                          F.col("_bucket").cast("string"))
+    )
+
+
 def approx_similar(
     factors: DataFrame,
     side: str,
     min_cosine: float = 0.8,
-    recall: float = 0.99,
-    bits: int = 8,
+    recall: float = 0.97,
     seed: int = 590,
     block_rows: int = 512,
 ) -> DataFrame:
@@ -170,26 +193,17 @@ def approx_similar(
     ``block_pairs``, so a crowded bucket (copies of one vector all land
     together) still spreads over tasks. Zero vectors take part in no pair.
     """
-    bands = lsh_bands(min_cosine, recall, bits)
     size = max_length(factors)
     vecs = vectors(factors, side, size).filter(F.col("norm") > 0)
-    signed = vecs.withColumn("_buckets", _band_signatures(bands, bits, seed)(F.col("features")))
-    banded = signed.select(
-        "run_id", "key", "features", "norm", "_buckets",
-        F.posexplode("_buckets").alias("_band", "_bucket"),
-    ).withColumn(
-        "_g", F.concat_ws("|", "run_id", F.col("_band").cast("string"),
-                          F.col("_bucket").cast("string"))
-    )
-    pairs = block_pairs(banded, banded, "_g", block_rows, triangle=True,
+    rows = banded(vecs, min_cosine, recall, seed)
+    pairs = block_pairs(rows, rows, "_g", block_rows, triangle=True,
                         carry=("run_id", "_band", "_buckets"), size=size)
     first_band = F.array_position(
         F.zip_with(F.col("left__buckets"), F.col("right__buckets"), lambda a, b: a == b),
         True,
     ) - 1
-    kept = pairs.filter(F.col("left__band") == first_band)
-    out = kept.select(
-        F.col("left_run_id").alias("run_id"), "left_key", "right_key",
-        cosine(F.col("dot"), F.col("left_norm"), F.col("right_norm")).alias("cosine"),
-    )
-    return out.filter(F.col("cosine") >= min_cosine)
+    # The cosine comes first: it is plain arithmetic and leaves few pairs whose signatures to compare.
+    similar = pairs.withColumn("cosine", cosine(F.col("dot"), F.col("left_norm"), F.col("right_norm"))).filter(
+        F.col("cosine") >= min_cosine)
+    return similar.filter(F.col("left__band") == first_band).select(
+        F.col("left_run_id").alias("run_id"), "left_key", "right_key", "cosine")

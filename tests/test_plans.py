@@ -1,10 +1,12 @@
 """Experiment plans: resumable tuning, the full report and plan shapes."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators import ingest
+from ratewise.operators import baselines, ingest
 from ratewise.plans import experiment as X
+from ratewise.plans import jobs
 from ratewise.plans.resume import grid_search_resume, read_trial_log
 from ratewise.sources import tables as T
 
@@ -58,12 +60,65 @@ def test_residual_at_heavy_regularisation_matches_strong_baseline(spark, exp):
     biases = exp.biases
     train, dev = exp.tuning_inputs("residual", biases)
     rmse = exp.run_trial("residual", train, dev, 2, 5, 1e6)
-    from ratewise.operators import baselines as B
     from ratewise.operators.metrics import rmse as rmse_of
-    strong = B.predict_baseline(exp.kept("dev"), biases).filter("model = 'strong'")
+    strong = baselines.predict_baseline(exp.kept("dev"), biases).filter("model = 'strong'")
     assert rmse == pytest.approx(rmse_of(strong).first()["rmse"], abs=1e-4)
 
 
+@pytest.fixture()
+def small_jobs(exp, monkeypatch):
+    """The jobs, run on the small experiment of this module."""
+    monkeypatch.setattr(jobs, "_experiment", lambda spark, tables_dir: exp)
+    return jobs
+
+
+def _factors(rows, side):
+    return {r["entity_key"]: np.array(r["features"], float) for r in rows if r["side"] == side}
+
+
+def test_refit_takes_the_winners_and_scores_the_test_rows(spark, exp, small_jobs):
+    refitted = small_jobs.refit_best_job(spark, "").collect()
+    log = exp.grid_search()
+    offsets = {(r["user_key"], r["item_key"]): r["offset"] for r in
+               exp.biases.attach(exp.kept("test")).withColumn("offset", exp.biases.offset()).collect()}
+    scores = {(r["model"], r["metric"]): r for r in small_jobs.als_test_scores_job(spark, "").collect()}
+    test = exp.kept("test").collect()
+    for model in ("raw", "residual"):
+        rows = [r for r in refitted if r["model"] == model]
+        best = min((t for t in log if t["model"] == model), key=lambda t: t["rmse"])
+        assert {(r["rank"], r["max_iter"], r["reg_param"]) for r in rows} == {
+            (best["rank"], best["max_iter"], best["reg_param"])}
+        users, items = _factors(rows, "user"), _factors(rows, "item")
+        errors = [r["rating"] - users[r["user_key"]] @ items[r["item_key"]]
+                  - (offsets[r["user_key"], r["item_key"]] if model == "residual" else 0) for r in test]
+        score = scores[f"{model}_als", "rmse"]
+        assert score["n"] == len(test)
+        assert score["value"] == pytest.approx(np.sqrt(np.mean(np.square(errors))), abs=1e-5)
+
+
+def test_review_similarity_covers_all_pairs_of_the_refitted_raw_model(spark, small_jobs):
+    rows = [r for r in small_jobs.refit_best_job(spark, "").collect() if r["model"] == "raw"]
+    pairs = small_jobs.review_similarity_job(spark, "").collect()
+    for side in ("user", "item"):
+        vectors = _factors(rows, side)
+        got = {(r["left_key"], r["right_key"]): r["cosine"] for r in pairs if r["side"] == side}
+        n = len(vectors)
+        assert len(got) == (n * (n - 1) // 2 if side == "user" else n * n)
+        for (a, b), cosine in list(got.items())[:200]:
+            u, v = vectors[a], vectors[b]
+            assert cosine == pytest.approx(u @ v / np.linalg.norm(u) / np.linalg.norm(v), abs=1e-5)
+
+
+def test_train_biases_leave_dev_ratings_out(spark, exp, small_jobs):
+    got = small_jobs.residual_grid_train_biases_job(spark, "").collect()
+    biases = baselines.Biases.fit(exp.splits.filter("split = 'train'"))
+    expected = [r["rmse"] for r in exp.grid_search(models=("residual",), biases=biases)]
+    leaky = [r["rmse"] for r in exp.grid_search(models=("residual",))]
+    assert [r["trial"] for r in got] == [0, 1, 2, 3]
+    assert [r["rmse"] for r in got] == pytest.approx(expected, abs=1e-6)
+    assert [r["rmse"] for r in got] != pytest.approx(leaky, abs=1e-4)
+
+
 def test_no_python_in_core_plans(spark, data_dir):
     lines = T.review_lines(spark, f"{data_dir}/sf0.01")
     plan = ingest.dedupe_ratings(lines)._jdf.queryExecution().executedPlan().toString()

@@ -1,5 +1,6 @@
 """Estimates within their stated bounds: hot items, distinct counts, LSH recall."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +59,16 @@ def test_lsh_recall_and_no_false_pairs(spark, data_dir, side):
     for run, n in per_run.items():
         if n >= 10:
             assert found.get(run, 0) >= 0.9 * n
+
+
+def test_lsh_candidates_grow_slower_than_all_pairs(spark):
+    def candidates(n):
+        vecs = spark.createDataFrame(
+            [("r", str(i), v.tolist(), float(np.linalg.norm(v)))
+             for i, v in enumerate(np.random.default_rng(1).standard_normal((n, 15)))],
+            "run_id string, key string, features array<double>, norm double")
+        sizes = similarity.banded(vecs, 0.8, 0.97, 590).groupBy("_g").count()
+        return sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+
+    # Ten times the vectors have a hundred times the pairs; the candidates grow less than half as much.
+    assert candidates(4_000) < 50 * candidates(400)
