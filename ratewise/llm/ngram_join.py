@@ -7,7 +7,9 @@ matrix with its transpose. It is computed in blocks, and only where a link is po
 * Two linked sets share one of their rarest n-grams. What follows it, and how many n-grams of
   each range of hashes both have, bounds their overlap; pairs below what their sizes ask for go.
 * What is left falls into small groups. Each is cut into tiles of at most two blocks, by set
-  size, and a tile's overlaps are the product of its two incidence blocks.
+  size, and a tile's overlaps are the product of its two incidence blocks. A block is bounded
+  by its n-grams too, and overlaps add up over ranges of hashes, so long texts need no more
+  memory than short ones.
 
 Every tile returns a spanning tree of its links, not all pairs, so that large groups of
 near copies stay small; the trees make the components.
@@ -25,15 +27,17 @@ from pyspark.sql import functions as F
 from ratewise.llm.columns import documents, text_bytes
 from ratewise.llm.components import components
 from ratewise.llm.repeated_passages import WindowHasher
-from ratewise.llm.tables import only_slots, stored
+from ratewise.llm.tables import in_slices, only_slots, stored
 
 NGRAM_WORDS = 3
 PERCENT = 90  # least Jaccard similarity of a link; both are the defaults of the join
 #: N-grams known as frequent. They only order the n-grams, so the bound costs time, not links.
 FREQUENT_NGRAMS = 1 << 19
-COUNTED_TOGETHER = 4_000_000  # n-grams that a task counts before it passes on the repeated ones
+COUNTED_TOGETHER = 1_000_000  # n-grams that a task counts before it passes on the repeated ones
 BLOCK_DOCUMENTS = 800
-COLUMNS_AT_ONCE = 4_096
+BLOCK_NGRAMS = 1_000_000  # 8 MB
+NGRAMS_AT_ONCE = 500_000
+COLUMNS_AT_ONCE = 2_048
 SLOT_BITS = 24
 PAIRED_HOLDERS = 50  # sets that share a rare n-gram and are compared in pairs before they form a group
 BINS = 64  # ranges of n-gram hashes; two sets share at most the smaller count of each
@@ -71,12 +75,12 @@ def _frequent_ngrams(rows: DataFrame, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _summaries(rows: DataFrame, kind: str, length: int, percent: int) -> DataFrame:
-    """Per text: set size, a 128-bit signature of the set, its rarest n-grams and its counts per bin."""
+    """Per text: its hash, set size, a 128-bit signature of the set, its rarest n-grams and its counts per bin."""
     frequent, counts = _frequent_ngrams(rows, length)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WindowHasher()
-        for batch in batches:
+        for batch in in_slices(batches):
             out = []
             for text in batch["text"]:
                 ngrams = ngram_set(hasher, text, length)
@@ -92,9 +96,10 @@ def _summaries(rows: DataFrame, kind: str, length: int, percent: int) -> DataFra
                 mixed ^= mixed >> np.uint64(29)
                 out.append((n, int(ngrams.sum().view(np.int64)), int((mixed * mixed).sum().view(np.int64)),
                             rare.view(np.int64), np.bincount(ngrams >> np.uint64(64 - BINS.bit_length() + 1), minlength=BINS)))
-            yield pd.DataFrame(out, columns=["n", "s1", "s2", "rare", "bins"]).assign(id=batch["id"].to_numpy())
+            yield pd.DataFrame(out, columns=["n", "s1", "s2", "rare", "bins"]).assign(
+                id=batch["id"].to_numpy(), hash=batch["hash"].to_numpy())
 
-    return stored(rows.mapInPandas(summarise, f"id {kind}, n long, s1 long, s2 long, rare array<long>, bins array<int>"), "ngram-sets")
+    return stored(rows.mapInPandas(summarise, f"id {kind}, hash long, n long, s1 long, s2 long, rare array<long>, bins array<int>"), "ngram-sets")
 
 
 def _size_class(percent: int) -> Column:
@@ -132,13 +137,14 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
 def _tiles(groups: DataFrame, percent: int) -> DataFrame:
     """id and tile of every document: any two of a group that may be linked meet in one tile.
 
-    A group of up to BLOCK_DOCUMENTS is one tile. Larger ones are cut by set size into classes
-    a factor of the least similarity apart, and these by hash into blocks; linked sets lie in
-    one class or in two neighbouring ones.
+    A group of one block is one tile. Larger ones are cut by set size into classes a factor of
+    the least similarity apart, and these by hash into blocks; linked sets lie in one class or in
+    two neighbouring ones.
     """
-    sized = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
-    sized = sized.withColumn("class", F.when(F.col("size") > BLOCK_DOCUMENTS, _size_class(percent)).otherwise(0))
-    cells = sized.groupBy("component", "class").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_NGRAMS)).alias("blocks")
+    sized = groups.join(groups.groupBy("component").agg(blocks), "component")
+    sized = sized.withColumn("class", F.when(F.col("blocks") > 1, _size_class(percent)).otherwise(0)).drop("blocks")
+    cells = sized.groupBy("component", "class").agg(blocks)
     placed = sized.join(cells, ["component", "class"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     blocks = cells.select("component", "class", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     other = blocks.toDF("component", "class2", "block2")
@@ -151,21 +157,26 @@ def _tiles(groups: DataFrame, percent: int) -> DataFrame:
     return placed.join(members, ["component", "class", "block"]).select("id", "tile", "side")
 
 
-def overlaps(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
-    """How many n-grams each set of ``rows`` shares with each set of ``columns``."""
-    sets = rows + columns
-    document = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = df[column] > 1
-    document, column = document[shared], np.unique(column[shared], return_inverse=True)[1]
-    order = np.argsort(column, kind="stable")
-    document, column = document[order], column[order]
-    total = np.zeros((len(rows), len(columns)), dtype=np.float32)
-    for first in range(0, int(column.max(initial=-1)) + 1, COLUMNS_AT_ONCE):
-        a, b = np.searchsorted(column, [first, first + COLUMNS_AT_ONCE])
-        incidence = np.zeros((len(sets), COLUMNS_AT_ONCE), dtype=np.float32)
-        incidence[document[a:b], column[a:b] - first] = 1
-        total += incidence[:len(rows)] @ incidence[len(rows):].T
+def overlaps(sets: list[np.ndarray], cut: int) -> np.ndarray:
+    """How many n-grams each of the first ``cut`` sets shares with each of the others, or with each of all if none are left."""
+    others = slice(cut if cut < len(sets) else 0, None)
+    total = np.zeros((cut, len(sets[others])), dtype=np.float32)
+    ranges = sum(map(len, sets)) // NGRAMS_AT_ONCE + 1
+    bounds = np.array([(k << 64) // ranges for k in range(1, ranges)], dtype=np.uint64)
+    cuts = [[0, *np.searchsorted(s, bounds), len(s)] for s in sets]
+    for k in range(ranges):
+        parts = [s[c[k]:c[k + 1]] for s, c in zip(sets, cuts)]
+        document = np.repeat(np.arange(len(sets)), [len(part) for part in parts])
+        _, column, df = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        shared = df[column] > 1
+        document, column = document[shared], np.unique(column[shared], return_inverse=True)[1]
+        order = np.argsort(column, kind="stable")
+        document, column = document[order], column[order]
+        for first in range(0, int(column.max(initial=-1)) + 1, COLUMNS_AT_ONCE):
+            a, b = np.searchsorted(column, [first, first + COLUMNS_AT_ONCE])
+            incidence = np.zeros((len(sets), COLUMNS_AT_ONCE), dtype=np.float32)
+            incidence[document[a:b], column[a:b] - first] = 1
+            total += incidence[:cut] @ incidence[others].T
     return total
 
 
@@ -174,71 +185,81 @@ def _tile_links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     tile = tile.sort_values(["side", "id"])
     sets = [np.frombuffer(s, dtype=np.uint64) for s in tile["ngrams"]]
     ids, cut = tile["id"].to_numpy(), int((tile["side"] == 0).sum())
-    one_block = cut == len(sets)
-    columns = sets if one_block else sets[cut:]
-    shared = overlaps(sets[:cut], columns)
+    shared = overlaps(sets, cut)
     sizes = np.array([len(s) for s in sets])
-    union = sizes[:cut, None] + sizes[None, 0 if one_block else cut:] - shared
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
+    first = cut if cut < len(sets) else 0
+    group = np.arange(len(sets))
     links = []
-    for i, j in np.argwhere(100 * shared >= percent * union).tolist():
-        j += 0 if one_block else cut
-        if (a := find(i)) != (b := find(j)):
-            root[a] = b
-            links.append((ids[i], ids[j]))
+    for i in range(cut):
+        linked = first + np.flatnonzero(100 * shared[i] >= percent * (sizes[i] + sizes[first:] - shared[i]))
+        found, at = np.unique(group[linked], return_index=True)
+        new = found != group[i]
+        links += [(ids[i], ids[j]) for j in linked[at[new]]]
+        group[np.isin(group, found[new])] = group[i]
     return pd.DataFrame(links, columns=["a", "b"])
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          ngram_words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
-    """id, n_shingles and component_id (the smallest id reachable by links) of every row.
+def _grouped(docs: DataFrame, id_col: str, text_col: str, ngram_words: int, percent: int) -> DataFrame:
+    """id, hash (of the text), n and component_id of every row.
 
-    Texts are lower-cased (A-Z) and split at ASCII white space; two link when their sets of
-    word n-grams have a Jaccard similarity of ``percent`` or more. Null texts and texts without
-    words have no n-grams and link with nothing. Repeated rows are grouped together. Rows with a null id
-    take no part and have a null component. An empty table gives an empty result.
+    Each distinct set is a node of its own, so texts that share an id are told apart.
     """
-    rows = docs.select(F.col(id_col).alias("id"), text_bytes(F.col(text_col)).alias("text"))
+    text = text_bytes(F.col(text_col))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     summaries = _summaries(rows, kind, ngram_words, percent)
     equal = stored(summaries.filter("n > 0 and id is not null").groupBy("n", "s1", "s2").agg(
-        F.min("id").alias("first"), F.first("rare").alias("rare"), F.first("bins").alias("bins")), "distinct-sets")
-    sets = equal.select(F.col("first").alias("id"), "n", "rare", "bins")
+        F.min(F.struct("id", "hash")).alias("first"), F.first("rare").alias("rare"), F.first("bins").alias("bins")
+    ).withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
+    sets = equal.select(F.col("node").alias("id"), "n", "rare", "bins")
     coarse = components(_possible_links(sets, percent)).withColumnRenamed("node", "id")
-    tiles = stored(_tiles(sets.select("id", "n").join(coarse, "id"), percent), "tiles")
+    tiles = _tiles(sets.select("id", "n").join(coarse, "id"), percent).withColumnRenamed("id", "node")
+    tiles = stored(tiles.join(equal.select("node", "first.*"), "node"), "tiles")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WindowHasher()
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [ngram_set(hasher, text, ngram_words).tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "ngrams": sets})
+            yield pd.DataFrame({"id": batch["id"].to_numpy(), "hash": batch["hash"].to_numpy(), "ngrams": sets})
+
+    slot = F.pmod(F.xxhash64("id", "hash"), F.lit(1 << SLOT_BITS))
+    # Repeated rows are one set, which a tile needs once.
+    wanted = only_slots(rows, slot, tiles, slot).mapInPandas(
+        hashed, f"id {kind}, hash long, ngrams binary").dropDuplicates(["id", "hash"])
+    links = wanted.join(tiles, ["id", "hash"]).select(F.col("node").alias("id"), "tile", "side", "ngrams").groupBy(
+        "tile").applyInPandas(lambda tile: _tile_links(tile, percent), "a long, b long")
+    linked = equal.select("node", "n", "s1", "s2", "first.id").join(components(links), "node", "left").select(
+        "n", "s1", "s2", "id", F.coalesce("component", "node").alias("component"))
+    least = linked.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = linked.join(least, "component").select("n", "s1", "s2", "component_id")
+    return summaries.join(named, ["n", "s1", "s2"], "left").select(
+        "id", "hash", "n", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
 
-    slot = F.pmod(F.xxhash64("id"), F.lit(1 << SLOT_BITS))
-    wanted = only_slots(rows, slot, tiles, slot).mapInPandas(hashed, f"id {kind}, ngrams binary")
-    links = wanted.join(tiles, "id").groupBy("tile").applyInPandas(
-        lambda tile: _tile_links(tile, percent), f"a {kind}, b {kind}")
-    found = components(links)
-    named = equal.join(found, F.col("first") == F.col("node"), "left").select(
-        "n", "s1", "s2", F.coalesce("component", "first").alias("component_id"))
-    joined = summaries.join(named, ["n", "s1", "s2"], "left")
-    return joined.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          ngram_words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
+    """id, n_shingles and component_id (the smallest id reachable by links) of every row.
+
+    Texts are lower-cased (A-Z) and split at ASCII white space; two link when their sets of
+    word n-grams have a Jaccard similarity of ``percent`` or more. Null texts and texts without
+    words have no n-grams and link with nothing. Repeated rows are grouped together. Rows with a null id
+    take no part and have a null component. An empty table gives an empty result.
+    """
+    grouped = _grouped(docs, id_col, text_col, ngram_words, percent)
+    return grouped.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          ngram_words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
-    """One row of each group of near duplicates: the one with the smallest id. Null ids stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col, ngram_words, percent)
-    dropped = groups.filter(F.col("component_id") != F.col(id_col)).select(
-        F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    """The input without the near duplicates of texts that have a smaller id.
+
+    Rows that share the smallest id of their group all stay, and so do rows with a null id.
+    Of different texts under one id, only the near duplicates go.
+    """
+    dropped = _grouped(docs, id_col, text_col, ngram_words, percent).filter(F.col("component_id") != F.col("id")).select(
+        F.col("id").alias("_dropped"), F.col("hash").alias("_hash"))
+    same = (docs[id_col] == dropped["_dropped"]) & (F.xxhash64(text_bytes(docs[text_col])) == dropped["_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:

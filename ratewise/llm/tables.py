@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.session import scratch_path
 
 
+SLICE_BYTES = 4 << 20
+
+
+def in_slices(batches: Iterator[pd.DataFrame], text: str = "text") -> Iterator[pd.DataFrame]:
+    """The rows of the batches in frames of about SLICE_BYTES of text each.
+
+    What a task derives from a frame then stays small, however long the texts of a batch are.
+    """
+    for batch in batches:
+        part = np.cumsum([len(t) for t in batch[text]]) // SLICE_BYTES
+        ends = np.flatnonzero(np.diff(part, append=-1)) + 1
+        for first, end in zip([0, *ends], ends):
+            yield batch.iloc[first:end]
+
+
 def stored(df: DataFrame, name: str = "step") -> DataFrame:
     """Write a table under ``spark.checkpoint.dir`` and return it as read from there.
 

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from ratewise.llm import ngram_join
@@ -77,3 +78,23 @@ def test_odd_rows(odd_docs, make_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "2", "3", "4", "6", "7", "7", "8", "None", "None"]
     assert ngram_join.near_duplicate_groups(make_docs([])).count() == 0
+
+
+def test_texts_under_one_id_are_told_apart(make_docs):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(80)) for _ in range(2)]
+    docs = make_docs([(3, texts[0]), (7, texts[0] + " end"), (7, texts[1]), (9, texts[1] + " end")])
+    assert sorted((r["doc_id"], r["text"]) for r in ngram_join.drop_near_duplicates(docs).collect()) == [
+        (3, texts[0]), (7, texts[1])]
+
+
+def test_long_near_copies_make_small_tiles(make_docs, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 9_000)
+    monkeypatch.setattr(ngram_join, "NGRAMS_AT_ONCE", 2_000)
+    rng = random.Random(4)
+    rows = family(rng, 0, 12, 3_000, 30) + family(rng, 50, 4, 2_500, 200)
+    assert result(make_docs(rows)) == brute_force(rows)
+    sets = [np.unique(np.array([rng.getrandbits(64) for _ in range(3_000)] + list(range(k)), dtype=np.uint64)) for k in range(5)]
+    for cut in (2, 5):
+        want = [[len(np.intersect1d(a, b)) for b in (sets[cut:] or sets)] for a in sets[:cut]]
+        assert ngram_join.overlaps(sets, cut).tolist() == want
