@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.columns import documents, whole_text
+from ratewise.llm.tables import in_slices
 
 #: How the vocabulary splits a text. ``\\p{White_Space}`` is what its library takes as ``\\s``.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SIDE_BY_SIDE_BYTES = 64  # longer pieces are merged one at a time
-CACHED_PIECES = 300_000  # per task; the cache starts anew when full
+CACHED_PIECES = 150_000  # per task; the cache starts anew when full
 CHUNK_CHARS = 2_000_000  # texts whose new pieces are merged together
 _SHIFT = 20  # ids and byte positions of short pieces take fewer bits than this
 _NONE = np.iinfo(np.int64).max
@@ -165,12 +166,13 @@ class BytePairEncoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def encode_texts(texts: Iterator[str], encoder: BytePairEncoder) -> Iterator[list[int]]:
-    """Token ids of each text. Pieces repeat, so each is merged once and then looked up."""
+def encode_texts(texts: Iterator[str], encoder: BytePairEncoder,
+                 known: dict[str, tuple[int, ...]] | None = None) -> Iterator[list[int]]:
+    """Token ids of each text. Pieces repeat, so each is merged once and then looked up in ``known``."""
     import regex
 
     split = regex.compile(SPLIT_PATTERN).findall
-    known: dict[str, tuple[int, ...]] = {}
+    known = {} if known is None else known
 
     def encoded(texts: list[str]) -> Iterator[list[int]]:
         parts = [split(text) for text in texts]
@@ -201,9 +203,10 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     encoder = BytePairEncoder.from_file(ranks_path)
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        known: dict[str, tuple[int, ...]] = {}
+        for batch in in_slices(batches):
             yield pd.DataFrame({"id": batch["id"], "text": batch["text"],
-                                "ids": list(encode_texts(batch["text"], encoder))})
+                                "ids": list(encode_texts(batch["text"], encoder, known))})
 
     rows = docs.select(F.col(id_col).alias("id"), whole_text(F.col(text_col)).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -222,10 +225,11 @@ def round_trip(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = {i: str(i) for i in encoder.tokens}.__getitem__
-        for batch in batches:
+        known: dict[str, tuple[int, ...]] = {}
+        for batch in in_slices(batches):
             rows = [(len(ids), hashlib.sha256(",".join(map(names, ids)).encode()).hexdigest(),
                      hashlib.sha256(encoder.decode(ids)).hexdigest())
-                    for ids in encode_texts(batch["text"], encoder)]
+                    for ids in encode_texts(batch["text"], encoder, known)]
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             out.insert(0, "id", batch["id"].to_numpy())
             yield out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.tables import stored
+from ratewise.llm.tables import discard, stored
 
 
 def _largest(links: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def components(links: DataFrame) -> DataFrame:
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     seen = None
     while True:
-        links = stored(_smallest(_largest(links)), "links")
+        before, links = links, stored(_smallest(_largest(links)), "links")
+        discard(before)
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ratewise.llm.columns import documents, text_bytes
 from ratewise.llm.components import components
 from ratewise.llm.repeated_passages import WindowHasher
-from ratewise.llm.tables import in_slices, only_slots, stored
+from ratewise.llm.tables import discard, in_slices, only_slots, stored
 
 NGRAM_WORDS = 3
 PERCENT = 90  # least Jaccard similarity of a link; both are the defaults of the join
@@ -35,7 +35,7 @@ PERCENT = 90  # least Jaccard similarity of a link; both are the defaults of the
 FREQUENT_NGRAMS = 1 << 19
 COUNTED_TOGETHER = 1_000_000  # n-grams that a task counts before it passes on the repeated ones
 BLOCK_DOCUMENTS = 800
-BLOCK_NGRAMS = 1_000_000  # 8 MB
+BLOCK_NGRAMS = 2_000_000  # 16 MB
 NGRAMS_AT_ONCE = 500_000
 COLUMNS_AT_ONCE = 2_048
 SLOT_BITS = 24
@@ -121,6 +121,7 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
     placed = stored(only_slots(rare, slot, shared, slot).withColumn("class", F.explode(F.array(own, own + 1))), "shared-ngrams")
     sizes = placed.groupBy("ngram", "class").agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("first"))
     holders = stored(placed.join(sizes.filter("holders > 1"), ["ngram", "class"]), "holders")
+    discard(placed)
     crowds = holders.filter((F.col("holders") > PAIRED_HOLDERS) & (F.col("id") != F.col("first"))).select("first", "id")
 
     few = holders.filter(F.col("holders") <= PAIRED_HOLDERS).select("ngram", "class", "id", "n", "room")
@@ -131,7 +132,9 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
     bins = sets.select("id", "bins")
     common = sum((F.least(F.get("bins", F.lit(k)), F.get("bins2", F.lit(k))) for k in range(BINS)), F.lit(0))
     close = pairs.join(bins, "id").join(bins.toDF("id2", "bins2"), "id2").filter(common * (100 + percent) >= F.col("needed"))
-    return close.select("id", "id2").union(crowds.distinct())
+    links = stored(close.select("id", "id2").union(crowds.distinct()), "possible-links")
+    discard(holders)
+    return links
 
 
 def _tiles(groups: DataFrame, percent: int) -> DataFrame:
@@ -212,7 +215,9 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, ngram_words: int, perc
         F.min(F.struct("id", "hash")).alias("first"), F.first("rare").alias("rare"), F.first("bins").alias("bins")
     ).withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
     sets = equal.select(F.col("node").alias("id"), "n", "rare", "bins")
-    coarse = components(_possible_links(sets, percent)).withColumnRenamed("node", "id")
+    possible = _possible_links(sets, percent)
+    coarse = components(possible).withColumnRenamed("node", "id")
+    discard(possible)
     tiles = _tiles(sets.select("id", "n").join(coarse, "id"), percent).withColumnRenamed("id", "node")
     tiles = stored(tiles.join(equal.select("node", "first.*"), "node"), "tiles")
 

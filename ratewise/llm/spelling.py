@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.columns import whole_text
-from ratewise.llm.tables import stored
+from ratewise.llm.tables import in_slices, stored
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 MIN_LENGTH = 6  # code points
 MIN_COUNT = 5
 DOMINANCE = 5  # a form occurs at least this many times as often as its variant
-COUNTED_TOGETHER = 200_000  # distinct words that a task holds before it passes their counts on
+COUNTED_TOGETHER = 100_000  # distinct words that a task holds before it passes their counts on
+PARTITIONS_AT_ONCE = 500
 
 
 def lower_ascii(text: str) -> str:
@@ -39,7 +40,7 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_length: int = MIN_L
     """word and n: the runs of letters, A-Z lower-cased, and how often they occur in the whole table."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
-        for batch in batches:
+        for batch in in_slices(batches):
             for text in batch["text"]:
                 counts.update(WORD.findall(lower_ascii(text)))
                 if len(counts) > COUNTED_TOGETHER:
@@ -158,9 +159,9 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     Words without near ones are left out.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part_of in (batch.slice(k, PARTITIONS_AT_ONCE) for batch in batches for k in range(0, len(batch), PARTITIONS_AT_ONCE)):
             out = []
-            for part in batch.to_pylist():
+            for part in part_of.to_pylist():
                 length, back = part["length"], -1 if part["from_end"] else 1
                 cut, first = len(part["half"]), length // 2
                 counts = {w["word"]: w["n"] for w in part["words"]}

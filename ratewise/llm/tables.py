@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from ratewise.session import scratch_path
 
 
 SLICE_BYTES = 4 << 20
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def in_slices(batches: Iterator[pd.DataFrame], text: str = "text") -> Iterator[pd.DataFrame]:
@@ -34,7 +36,16 @@ def stored(df: DataFrame, name: str = "step") -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` wrote in this session, once nothing reads it any more."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def only_slots(df: DataFrame, slot: Column, wanted: DataFrame, wanted_slot: Column) -> DataFrame:
