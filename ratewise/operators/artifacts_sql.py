@@ -214,3 +214,25 @@ SELECT run_id, 'tuning_log' AS table_name, n AS rows FROM runs
 UNION ALL
 SELECT r.run_id, 'best_setting', coalesce(w.n, 0) FROM runs r LEFT JOIN wins w USING (run_id)
 """
+
+RANKING_QUALITY_SQL = """
+WITH latest AS (
+  SELECT run_id, model, user_key, item_key, rating,
+         CASE WHEN isnan(prediction) THEN NULL ELSE prediction END AS prediction
+  FROM scored_pairs
+  WHERE split = 'test' AND isfinite(rating)
+  QUALIFY row_number() OVER (PARTITION BY run_id, model, user_key, item_key ORDER BY score_id DESC) = 1
+), placed AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY run_id, model, user_key ORDER BY prediction DESC NULLS LAST, item_key DESC) AS p,
+         row_number() OVER (PARTITION BY run_id, model, user_key ORDER BY rating DESC, item_key DESC) AS b
+  FROM latest
+), gains AS (
+  SELECT run_id, model, user_key,
+         sum(CASE WHEN p <= 5 THEN rating / log2(p + 1) ELSE 0 END) AS gain,
+         sum(CASE WHEN b <= 5 THEN rating / log2(b + 1) ELSE 0 END) AS best
+  FROM placed GROUP BY ALL
+)
+SELECT run_id, model, avg(gain / best) AS ndcg, count(*) AS users
+FROM gains WHERE best > 0 GROUP BY ALL
+"""

@@ -44,6 +44,25 @@ def dense_ids(keys: DataFrame, key: str = "key", partitions: int = None) -> Data
     )
 
 
+def positions(rows: DataFrame, key: str, order: list, partitions: int = None) -> DataFrame:
+    """Add ``position`` (from 0, in the given order) and ``size`` of each row within its key.
+
+    Rows are range-partitioned by key and order, so a key with many rows spreads over tasks. Only
+    the row counts per key and partition are summed up per key.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = materialize(
+        rows.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
+        .withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()))
+    parts = laid_out.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    of_key = Window.partitionBy(key)
+    before = F.sum("_n").over(of_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.select(key, "_part", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_start"),
+                          F.sum("_n").over(of_key).alias("size"))
+    return laid_out.join(starts, [key, "_part"]).withColumn("position", F.col("_start") + F.col("_pos")).drop(
+        "_part", "_pos", "_start")
+
+
 def key_dictionary(pruned: DataFrame) -> DataFrame:
     """``entity, key, id`` for distinct users ('user') and items ('item') of P."""
     users = dense_ids(pruned.select("user_key"), "user_key").withColumn("entity", F.lit("user"))

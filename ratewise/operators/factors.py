@@ -8,17 +8,29 @@ A fixed seed and fixed block counts make fits repeatable.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.vectors import as_double, dot, max_length
+from ratewise.operators.best_items import best_items
 from ratewise.operators.encoding import dense_ids
-from ratewise.operators.pairs import block_pairs
 
 FACTOR_COLUMNS = ["side", "entity_key", "features"]
 
 
+def als_blocks(ratings: int) -> int:
+    """Blocks of users and of items for a fit on so many ratings.
+
+    A fit repeats exactly when its blocks are equal, so they depend on the data and not on the
+    cluster. Every task of a fit keeps a buffer for each pair of a user and an item block, hence
+    the square root.
+    """
+    return max(8, math.ceil(math.sqrt(ratings / 25_000)))
+
+
 def fit_encoded(
     encoded: DataFrame,
     rating_col: str = "rating",
@@ -31,9 +43,9 @@ def fit_encoded(
     """Fit ALS on ``user_id, item_id, <rating_col>``; return (user factors, item factors).
 
     Each factor table is ``id int, features array<float>``. ``blocks`` cuts users and items for
-    the fit, one block per core of the cluster by default; a fit repeats exactly when it is equal.
+    the fit; by default it follows the number of ratings (see ``als_blocks``).
     """
-    blocks = blocks or encoded.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks or als_blocks(encoded.count())
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
         userCol="user_id", itemCol="item_id", ratingCol=rating_col,
@@ -137,41 +149,13 @@ def recommend_unseen(
 
     ``seen`` holds ``user_key, item_key`` (a user's rating history); any of its
     pairs is left out before ranking, so a user who rated the best items still
-    gets ``k`` new ones when the run has that many. The anti join is broadcast
-    when AQE finds the history small enough and is a sort-merge join on
-    (user, item) otherwise; the ranking keeps only ``k`` rows per user and task
-    (a window group limit) before its own shuffle.
+    gets ``k`` new ones when the run has that many.
     """
     size = max_length(factors)
-    scores = block_pairs(vectors(factors, "user", size), vectors(factors, "item", size),
-                         "run_id", block_rows, size=size)
-    history = seen.select(F.col("user_key").alias("left_key"),
-                          F.col("item_key").alias("right_key")).distinct()
-    unseen = scores.join(history, ["left_key", "right_key"], "left_anti")
-    order = Window.partitionBy("run_id", "left_key").orderBy(
-        F.col("dot").desc(), F.col("right_key").asc()
-    )
-    ranked = unseen.withColumn("position", F.row_number().over(order)).filter(
-        F.col("position") <= k
-    )
-    return ranked.select(
-        "run_id", F.col("left_key").alias("user_key"), F.col("right_key").alias("item_key"),
-        F.col("dot").alias("score"), F.col("position").cast("int"),
-    )
+    return best_items(vectors(factors, "user", size), vectors(factors, "item", size), k, seen, size, block_rows)
 
 
 def recommend_for_users(factors: DataFrame, k: int = 10, block_rows: int = 512) -> DataFrame:
     """Each user's ``k`` highest-scoring items of the same run, ties to the smaller item key."""
     size = max_length(factors)
-    scores = block_pairs(vectors(factors, "user", size), vectors(factors, "item", size),
-                         "run_id", block_rows, size=size)
-    order = Window.partitionBy("run_id", "left_key").orderBy(
-        F.col("dot").desc(), F.col("right_key").asc()
-    )
-    ranked = scores.withColumn("position", F.row_number().over(order)).filter(
-        F.col("position") <= k
-    )
-    return ranked.select(
-        "run_id", F.col("left_key").alias("user_key"), F.col("right_key").alias("item_key"),
-        F.col("dot").alias("score"), F.col("position").cast("int"),
-    )
+    return best_items(vectors(factors, "user", size), vectors(factors, "item", size), k, None, size, block_rows)

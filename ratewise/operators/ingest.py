@@ -28,7 +28,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return with_parsed_review(lines, "value")
 
 
-def _fail_on_invalid(parsed: DataFrame) -> DataFrame:
+def fail_on_invalid(parsed: DataFrame) -> DataFrame:
+    """Parsed lines whose first invalid one fails the job when it is read."""
     message = F.concat(
         F.lit("invalid review line "), F.col("line_id").cast("string"),
         F.lit(": "), F.col("reason"),
@@ -49,7 +50,7 @@ def parse_ratings(lines: DataFrame, on_error: str = "drop", keep=()) -> DataFram
         raise ValueError("on_error must be 'drop' or 'fail'")
     parsed = parsed_lines(lines)
     if on_error == "fail":
-        parsed = _fail_on_invalid(parsed)
+        parsed = fail_on_invalid(parsed)
     return parsed.filter(F.col("reason").isNull()).select(
         "line_id", *RATING_COLUMNS, *keep
     )

@@ -58,6 +58,30 @@ def top_k_rmse(scored: DataFrame, k: int = 5) -> DataFrame:
     return rmse(rows, by=("run_id", "model"))
 
 
+def ranking_quality(scored: DataFrame, k: int = 5) -> DataFrame:
+    """Per (run, model): how well predictions rank each user's test items, as the mean ndcg over users.
+
+    A user's gain sums ``rating / log2(position + 1)`` over the ``k`` items predicted highest;
+    ``ndcg`` is its share of the gain of the best order. Each item counts once, by its latest row.
+    Unusable predictions rank last, ties go to the larger item key. Users whose best gain is not
+    positive are left out.
+    """
+    user = ["run_id", "model", "user_key"]
+    finite = usable(F.col("rating")) & (F.abs("rating") != float("inf"))
+    latest = scored.filter((F.col("split") == "test") & finite).groupBy(*user, "item_key").agg(
+        F.max_by(F.struct("rating", "prediction"), "score_id").alias("_row")).select(
+        *user, "item_key", "_row.rating", F.when(usable(F.col("_row.prediction")), F.col("_row.prediction")).alias("prediction"))
+
+    def gain(by: str) -> DataFrame:
+        order = Window.partitionBy(*user).orderBy(F.col(by).desc_nulls_last(), F.col("item_key").desc())
+        top = latest.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k)
+        return top.groupBy(*user).agg(F.sum(F.col("rating") / F.log2(F.col("position") + 1)).alias(f"by_{by}"))
+
+    gains = gain("prediction").join(gain("rating"), user).filter(F.col("by_rating") > 0)
+    return gains.groupBy("run_id", "model").agg(
+        F.avg(F.col("by_prediction") / F.col("by_rating")).alias("ndcg"), F.count(F.lit(1)).alias("users"))
+
+
 def scored_rmse(scored: DataFrame) -> DataFrame:
     """Per (run, model, split): RMSE of every stored row with a usable prediction."""
     return rmse(scored, by=("run_id", "model", "split"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.keys import key_hash32
+from ratewise.operators.encoding import positions
 from ratewise.session import materialize
 
 RATING_COLUMNS = ["user_key", "item_key", "rating"]
@@ -31,29 +32,32 @@ def _supported(ratings: DataFrame, key: str, min_count: int) -> DataFrame:
     return counts.filter(F.col("_n") >= min_count).select(key)
 
 
-def filter_item_support(ratings: DataFrame, min_count: int = 25) -> DataFrame:
-    """Drop every rating of an item with fewer than ``min_count`` ratings."""
+def filter_item_support(ratings: DataFrame, min_count: int = 25, keep=()) -> DataFrame:
+    """Drop every rating of an item with fewer than ``min_count`` ratings.
+
+    Columns named in ``keep`` are carried along, here and in the filters below.
+    """
     if min_count <= 0:
-        return ratings.select(*RATING_COLUMNS)
+        return ratings.select(*RATING_COLUMNS, *keep)
     kept = _supported(ratings, "item_key", min_count)
-    return ratings.join(kept, "item_key", "left_semi").select(*RATING_COLUMNS)
+    return ratings.join(kept, "item_key", "left_semi").select(*RATING_COLUMNS, *keep)
 
 
-def filter_user_support(ratings: DataFrame, min_count: int = 10) -> DataFrame:
+def filter_user_support(ratings: DataFrame, min_count: int = 10, keep=()) -> DataFrame:
     """Drop every rating of a user with fewer than ``min_count`` ratings in the input.
 
     Run after ``filter_item_support``; users are counted after the item filter.
     ``min_count=0`` returns the input unchanged.
     """
     if min_count <= 0:
-        return ratings.select(*RATING_COLUMNS)
+        return ratings.select(*RATING_COLUMNS, *keep)
     kept = _supported(ratings, "user_key", min_count)
-    return ratings.join(kept, "user_key", "left_semi").select(*RATING_COLUMNS)
+    return ratings.join(kept, "user_key", "left_semi").select(*RATING_COLUMNS, *keep)
 
 
-def support_filters(ratings: DataFrame, item_min: int = 25, user_min: int = 10) -> DataFrame:
+def support_filters(ratings: DataFrame, item_min: int = 25, user_min: int = 10, keep=()) -> DataFrame:
     """P: the item filter, then the user filter, each applied once."""
-    return filter_user_support(filter_item_support(ratings, item_min), user_min)
+    return filter_user_support(filter_item_support(ratings, item_min, keep), user_min, keep)
 
 
 def k_core_rounds(
@@ -114,6 +118,17 @@ def k_core_counts(
     )
 
 
+def _split_name(bucket: Column, weights, names) -> Column:
+    """The split whose range of buckets, as wide as its weight, holds the bucket."""
+    tag = None
+    upper = 0
+    for name, weight in zip(names, weights):
+        upper += weight
+        cond = bucket < upper
+        tag = F.when(cond, F.lit(name)) if tag is None else tag.when(cond, F.lit(name))
+    return tag
+
+
 def split_ratings(
     ratings: DataFrame, weights=(7, 1, 2), seed: int = 590, names=("train", "dev", "test")
 ) -> DataFrame:
@@ -123,19 +138,26 @@ def split_ratings(
     (0–6 train, 7 dev, 8–9 test for 7:1:2). The split depends only on the
     keys, so it is the same under any row order or partitioning.
     """
-    total = sum(weights)
-    bucket = key_hash32(seed, F.col("user_key"), F.col("item_key")) % total
-    tag = None
-    upper = 0
-    for name, weight in zip(names, weights):
-        upper += weight
-        cond = bucket < upper
-        tag = F.when(cond, F.lit(name)) if tag is None else tag.when(cond, F.lit(name))
-    return ratings.withColumn("split", tag).select(*RATING_COLUMNS, "split", *[
+    bucket = key_hash32(seed, F.col("user_key"), F.col("item_key")) % sum(weights)
+    return ratings.withColumn("split", _split_name(bucket, weights, names)).select(*RATING_COLUMNS, "split", *[
         c for c in ratings.columns if c not in RATING_COLUMNS and c != "split"
     ])
 
 
+def split_by_time(ratings: DataFrame, weights=(7, 1, 2), seed: int = 590, names=("train", "dev", "test")) -> DataFrame:
+    """Split each user's ratings by review time, next to the split by key hash.
+
+    ``ratings`` has ``review_time`` besides the rating columns. A user's oldest ratings are
+    'train', the latest 'test'; unknown times come first and ties go by item key. Adds
+    ``time_split`` and ``key_split``.
+    """
+    placed = positions(ratings, "user_key", ["review_time", "item_key"])
+    bucket = F.floor(F.col("position") * sum(weights) / F.col("size"))
+    timed = placed.withColumn("time_split", _split_name(bucket, weights, names))
+    return split_ratings(timed, weights, seed, names).select(
+        *RATING_COLUMNS, "review_time", "time_split", F.col("split").alias("key_split"))
+
+
 def train_dev(splits: DataFrame) -> DataFrame:
     """The history set: training rows plus the unfiltered dev rows."""
     return splits.filter(F.col("split").isin("train", "dev"))

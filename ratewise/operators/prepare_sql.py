@@ -4,7 +4,7 @@ Built on the ingest statements: R is the deduplicated ratings table, P the
 item-then-user filtered one, S the split one. Used as test oracles.
 """
 
-from ratewise.operators.ingest_sql import DEDUPE_RATINGS_SQL
+from ratewise.operators.ingest_sql import DEDUPE_RATINGS_SQL, PARSED_LINES_SQL
 
 R_SQL = f"SELECT user_key, item_key, rating FROM ({DEDUPE_RATINGS_SQL})"
 
@@ -178,3 +178,18 @@ grid AS (
 SELECT g.model, g.metric, s.value, coalesce(s.n, 0) AS n
 FROM grid g LEFT JOIN scores s ON s.model = g.model AND s.metric = g.metric
 """
+
+SPLIT_BY_TIME_SQL = f"""
+WITH times AS (
+  SELECT user_key, item_key, review_time FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY user_key, item_key ORDER BY ingest_ts DESC, line_id DESC) = 1
+), placed AS (
+  SELECT s.*, review_time,
+         10 * (row_number() OVER (PARTITION BY user_key ORDER BY review_time NULLS FIRST, item_key) - 1)
+           // count(*) OVER (PARTITION BY user_key) AS tenth
+  FROM ({S_SQL}) s JOIN times USING (user_key, item_key)
+)
+SELECT user_key, item_key, rating, review_time,
+  CASE WHEN tenth < 7 THEN 'train' WHEN tenth < 8 THEN 'dev' ELSE 'test' END AS time_split, split AS key_split
+FROM placed
+"""

@@ -19,8 +19,11 @@ Only one RMSE per trial reaches the driver, to pick winners.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -29,8 +32,9 @@ from ratewise.operators import baselines as B
 from ratewise.operators import ingest, prepare
 from ratewise.operators.counts import dataset_counts
 from ratewise.operators.encoding import decode_ids, encode_ratings, key_dictionary
-from ratewise.operators.factors import decode_factors, fit_encoded, score_pairs
+from ratewise.operators.factors import als_blocks, decode_factors, fit_encoded, score_pairs
 from ratewise.operators.metrics import metric_rows, top_k_ratings
+from ratewise.operators.neighbours import predict_from_neighbours
 from ratewise.operators.tuning import best_setting
 from ratewise.session import materialize
 
@@ -61,7 +65,8 @@ class Config:
     k: int = 5
     grid: Grid = field(default_factory=Grid)
     als_seed: int = 590
-    als_blocks: int = None  # blocks of users and of items in every fit; None: one per core of the cluster
+    als_blocks: int = None  # blocks of users and of items in every fit; None: by the number of ratings
+    trials_at_once: int = 3
 
 
 def prepare_splits(lines: DataFrame, config: Config = Config()) -> DataFrame:
@@ -81,10 +86,13 @@ class Experiment:
         self.splits = materialize(splits.select(*prepare.SPLIT_COLUMNS))
         self.history = prepare.train_dev(self.splits)
         self.biases = B.Biases.fit(self.history)
-        self.als_blocks = config.als_blocks or splits.sparkSession.sparkContext.defaultParallelism
         self._encoded = None
         self._dictionary = None
 
+    @cached_property
+    def als_blocks(self) -> int:
+        return self.config.als_blocks or als_blocks(self.splits.count())
+
     @property
     def dictionary(self) -> DataFrame:
         if self._dictionary is None:
@@ -154,25 +162,29 @@ class Experiment:
         """Log rows ``(model, trial, rank, max_iter, reg_param, rmse)`` for every setting.
 
         ``done`` maps ``(model, trial)`` to an already logged rmse, which is kept
-        and not refitted; ``on_trial`` is called with each newly finished row.
+        and not refitted; ``on_trial`` is called with each newly finished row, in order.
+        A few trials run side by side, as one fit's many short stages leave a cluster idle.
         """
         biases = biases or self.biases
         done = done or {}
         rows = []
         for model in models:
-            inputs = None
-            for trial, rank, max_iter, reg_param in self.config.grid.settings():
-                if (model, trial) in done:
-                    rmse = done[(model, trial)]
-                else:
-                    if inputs is None:
-                        inputs = self.tuning_inputs(model, biases)
-                    rmse = self.run_trial(model, *inputs, rank, max_iter, reg_param)
-                    if on_trial is not None:
-                        on_trial(Row(model=model, trial=trial, rank=rank, max_iter=max_iter,
-                                     reg_param=float(reg_param), rmse=rmse))
-                rows.append(Row(model=model, trial=trial, rank=rank, max_iter=max_iter,
-                                reg_param=float(reg_param), rmse=rmse))
+            settings = self.config.grid.settings()
+            pending = [s for s in settings if (model, s[0]) not in done]
+            inputs = self.tuning_inputs(model, biases) if pending else ()
+
+            def fitted(setting: tuple) -> float:
+                return self.run_trial(model, *inputs, *setting[1:])
+
+            with ThreadPoolExecutor(self.config.trials_at_once) as pool:
+                found = pool.map(inheritable_thread_target(fitted), pending)
+                for trial, rank, max_iter, reg_param in settings:
+                    new = (model, trial) not in done
+                    row = Row(model=model, trial=trial, rank=rank, max_iter=max_iter, reg_param=float(reg_param),
+                              rmse=next(found) if new else done[(model, trial)])
+                    if new and on_trial is not None:
+                        on_trial(row)
+                    rows.append(row)
         return rows
 
     def log_frame(self, rows: list) -> DataFrame:
@@ -239,6 +251,21 @@ class Experiment:
         preds = B.predict_baseline(self.kept("test"), self.biases)
         return metric_rows(preds, self.top_k(), models=("weak", "strong"))
 
+    def neighbour_scores(self, factors: DataFrame) -> DataFrame:
+        """Rows ``model, metric, value, n`` for 'user_neighbours' and 'item_neighbours' on kept test rows.
+
+        The strong baseline plus the neighbours' mean residual; ``factors`` tell how alike two
+        users or two items are.
+        """
+        history = materialize(B.residualize(self.history, self.biases))
+        test = self.biases.attach(self.kept("test")).withColumn("offset", self.biases.offset())
+        parts = [
+            predict_from_neighbours(test, history, factors, by).select(
+                "user_key", "item_key", "rating", (F.col("offset") + F.col("correction")).alias("prediction"),
+                F.lit(f"{by}_neighbours").alias("model"))
+            for by in ("user", "item")]
+        return metric_rows(parts[0].unionByName(parts[1]), self.top_k(), models=("user_neighbours", "item_neighbours"))
+
 
 def report_rows(mu: DataFrame, baselines: DataFrame, als: DataFrame, log: DataFrame,
                 winners: dict, counts: DataFrame) -> DataFrame:
@@ -289,6 +316,21 @@ def compare_models(lines: DataFrame, config: Config = Config(), out_root: str =
     return report
 
 
+def temporal_leakage(timed: DataFrame, config: Config = Config()) -> DataFrame:
+    """The same experiment under the split by key hash and the split by time, side by side.
+
+    ``timed`` has the rating columns, ``key_split`` and ``time_split``. One row per model and
+    metric: value and test rows under either split, and ``leakage``, by how much the error grows
+    on each user's latest ratings.
+    """
+    sides = []
+    for name in ("key", "time"):
+        exp = Experiment(timed.withColumn("split", F.col(f"{name}_split")), config)
+        scores = exp.baseline_scores().unionByName(exp.als_scores(exp.refit_best(exp.log_frame(exp.grid_search()))))
+        sides.append(scores.select("model", "metric", F.col("value").alias(f"{name}_value"), F.col("n").alias(f"{name}_n")))
+    return sides[0].join(sides[1], ["model", "metric"]).withColumn("leakage", F.col("time_value") - F.col("key_value"))
+
+
 def decoded_splits(exp: Experiment) -> DataFrame:
     """S rebuilt from its ids, as a round trip of the key dictionary."""
     return decode_ids(exp.encoded.select("user_id", "item_id", "rating", "split"), exp.dictionary)

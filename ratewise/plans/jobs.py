@@ -17,7 +17,7 @@ from ratewise.operators import baselines as B
 from ratewise.operators import counts, encoding, factors, ingest, metrics, prepare, similarity
 from ratewise.operators import sketches, tuning
 from ratewise.plans import experiment as X
-from ratewise.plans import upsert
+from ratewise.plans import recommendations, upsert
 from ratewise.session import materialize, scratch_path
 from ratewise.sources import tables as T
 
@@ -112,6 +112,16 @@ def split_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.split_counts(_splits(spark, tables_dir))
 
 
+def _timed_splits(spark, tables_dir):
+    rated = materialize(ingest.dedupe_ratings(_lines(spark, tables_dir), extra=("review_time",)))
+    return prepare.split_by_time(prepare.support_filters(rated, keep=("review_time",)))
+
+
+def split_by_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's ratings split by review time, next to their split by key hash."""
+    return _timed_splits(spark, tables_dir)
+
+
 def train_dev_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.train_dev(_splits(spark, tables_dir))
 
@@ -243,11 +253,11 @@ def residual_grid_train_biases_job(spark: SparkSession, tables_dir: str) -> Data
     return exp.log_frame(exp.grid_search(models=("residual",), biases=train_biases))
 
 
-def grid_search_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A resumable tuning run whose trial log lives in the shared folder."""
+def grid_search_resume_job(spark: SparkSession, tables_dir: str, log_path: str = None) -> DataFrame:
+    """A resumable tuning run. Pass the ``log_path`` of a stopped run to fit only what it lacks."""
     from ratewise.plans.resume import grid_search_resume
     exp = _experiment(spark, tables_dir)
-    return grid_search_resume(exp, scratch_path(spark, "trial_log"))
+    return grid_search_resume(exp, log_path or scratch_path(spark, "trial_log"))
 
 
 def _refit(spark, tables_dir, models=("raw", "residual")):
@@ -265,6 +275,22 @@ def als_test_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exp.als_scores(refitted)
 
 
+def neighbour_experiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score predictions from similar users and from similar items, as the raw factors tell them."""
+    exp, refitted = _refit(spark, tables_dir, models=("raw",))
+    return exp.neighbour_scores(materialize(refitted.select("side", "entity_key", "features")))
+
+
+def recommend_from_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's ten best unrated items under the better of the two tuned factor models."""
+    return recommendations.recommend(_experiment(spark, tables_dir), scratch_path(spark, "recommendations"))
+
+
+def temporal_leakage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much testing on random ratings instead of each user's latest flatters the predictors."""
+    return X.temporal_leakage(materialize(_timed_splits(spark, tables_dir)))
+
+
 def compare_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.compare_models(_lines(spark, tables_dir), out_root=scratch_path(spark, "compare_models"))
 
@@ -284,6 +310,10 @@ def rmse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.scored_rmse(T.scored_pairs(spark, tables_dir))
 
 
+def ranking_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.ranking_quality(T.scored_pairs(spark, tables_dir), 5)
+
+
 def top_k_rmse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.top_k_rmse(T.scored_pairs(spark, tables_dir), 5)
 

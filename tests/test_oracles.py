@@ -23,6 +23,7 @@ CASES = {
     "filter_user_support": (J.filter_user_support_job, P.FILTER_USER_SUPPORT_SQL),
     "split_ratings": (J.split_ratings_job, P.SPLIT_RATINGS_SQL),
     "split_counts": (J.split_counts_job, P.SPLIT_COUNTS_SQL),
+    "split_by_time": (J.split_by_time_job, P.SPLIT_BY_TIME_SQL),
     "train_dev": (J.train_dev_job, P.TRAIN_DEV_SQL),
     "key_dictionary": (J.key_dictionary_job, P.KEY_DICTIONARY_SQL),
     "encode_ratings": (J.encode_ratings_job, P.ENCODE_RATINGS_SQL),
@@ -45,6 +46,7 @@ CASES = {
     "rmse": (J.rmse_job, A.RMSE_SQL),
     "top_k_rmse": (J.top_k_rmse_job, A.TOP_K_RMSE_SQL),
     "score_report": (J.score_report_job, A.SCORE_REPORT_SQL),
+    "ranking_quality": (J.ranking_quality_job, A.RANKING_QUALITY_SQL),
     "tuning_log": (J.tuning_log_job, A.TUNING_LOG_SQL),
     "best_setting": (J.best_setting_job, A.BEST_SETTING_SQL),
     "tuning_summary": (J.tuning_summary_job, A.TUNING_SUMMARY_SQL),
