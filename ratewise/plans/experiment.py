@@ -177,7 +177,7 @@ class Experiment:
                 return self.run_trial(model, *inputs, *setting[1:])
 
             with ThreadPoolExecutor(self.config.trials_at_once) as pool:
-                found = pool.map(inheritable_thread_target(fitted), pending)
+                found = pool.map(inheritable_thread_target(self.splits.sparkSession)(fitted), pending)
                 for trial, rank, max_iter, reg_param in settings:
                     new = (model, trial) not in done
                     row = Row(model=model, trial=trial, rank=rank, max_iter=max_iter, reg_param=float(reg_param),
