@@ -13,7 +13,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SIDE_BY_SIDE_BYTES = 64  # longer pieces are merged one at a time
 CACHED_PIECES = 150_000  # per task; the cache starts anew when full
-CHUNK_CHARS = 2_000_000  # texts whose new pieces are merged together
+MERGED_BYTES = 200_000  # of padded pieces that are merged side by side
+CHUNK_CHARS = 1_000_000  # texts whose new pieces are merged together
 _SHIFT = 20  # ids and byte positions of short pieces take fewer bits than this
 _NONE = np.iinfo(np.int64).max
 
@@ -109,8 +110,9 @@ class BytePairEncoder:
             else:
                 sized.setdefault(1 << (len(piece) - 1).bit_length(), []).append(k)
         for size, group in sized.items():
-            for k, ids in zip(group, self._merge([pieces[k] for k in group], size)):
-                out[k] = ids
+            for part in batched(group, MERGED_BYTES // size):
+                for k, ids in zip(part, self._merge([pieces[k] for k in part], size)):
+                    out[k] = ids
         return out
 
     def _pair(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
