@@ -68,6 +68,13 @@ DEDUPE_RATINGS_SQL = f"SELECT user_key, item_key, rating, line_id FROM ({LATEST_
 
 REVIEW_INGEST_SQL = LATEST_PAIRS_SQL
 
+# Per landed file: its lines, the valid ones, and those that hold a current rating.
+FILES_IN_USE_SQL = f"""
+SELECT p.source_file, count(*) AS lines, count(*) FILTER (WHERE p.reason IS NULL) AS valid,
+  count(c.line_id) AS current
+FROM ({PARSED_LINES_SQL}) p LEFT JOIN ({LATEST_PAIRS_SQL}) c USING (line_id) GROUP BY p.source_file
+"""
+
 # As of the midpoint of the feed's arrival period.
 RATINGS_AS_OF_SQL = f"""
 WITH span AS (SELECT min(ingest_ts) AS lo, max(ingest_ts) AS hi FROM review_lines),

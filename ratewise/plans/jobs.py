@@ -77,6 +77,20 @@ def ratings_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def ratings_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge landed files into a ratings table, fold it, and tell which files still supply ratings.
+
+    Files land in two rounds, as a file that comes after a fold must count like any other.
+    """
+    table = upsert.RatingsTable(spark, scratch_path(spark, "ratings_compaction"))
+    lines = _lines(spark, tables_dir)
+    late = F.pmod(F.xxhash64("source_file"), F.lit(2)) == 1
+    for name, part in (("early", lines.filter(~late)), ("late", lines.filter(late))):
+        table.merge(part, batch_id=name)
+        table.fold()
+    return table.files_in_use(lines)
+
+
 def sample_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.sample_ratings(_deduped(spark, tables_dir))
 

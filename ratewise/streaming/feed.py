@@ -16,8 +16,8 @@ and operator state live in the checkpoint, and sinks are idempotent per batch.
 * ``scored_sums_stream`` keeps per-group squared-error sums of scored pairs.
 * ``tuning_best_stream`` keeps each trial's latest row, from which winners are picked.
 
-Most jobs reduce a micro-batch to one row per key and write it; readers resolve each key
-over all batches. A late or repeated line then counts as it would in one batch, however
+Most jobs reduce a micro-batch to one row per key and add it to a change log; readers resolve
+each key over the log. A late or repeated line then counts as it would in one batch, however
 late it is, and nothing but progress has to stay in the streaming state.
 """
 
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import ingest, tuning
 from ratewise.operators.baselines import global_mean, user_totals
+from ratewise.plans.change_log import FOLD_AFTER, ChangeLog
 from ratewise.plans.upsert import RatingsTable
-from ratewise.streaming.runtime import read_batches, run_available, write_batch
+from ratewise.streaming.runtime import run_available, run_into
 
 # -- quarantine and ratings --------------------------------------------------
 
@@ -51,18 +52,11 @@ def ingest_stream(lines: DataFrame, checkpoint: str, table_path: str) -> None:
         table.merge(batch, batch_id=f"stream-{batch_id}")
 
     run_available(lines.writeStream.foreachBatch(merge), checkpoint)
+    table.fold(FOLD_AFTER)
 
 
 # -- earliest copy of each line ------------------------------------------------
 
-def _run_batches(stream: DataFrame, reduce, checkpoint: str, out: str) -> None:
-    """Write ``reduce(batch)`` for every micro-batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(reduce(batch), out, batch_id)
-
-    run_available(stream.writeStream.foreachBatch(write), checkpoint)
-
-
 def _valid_with_hash(lines: DataFrame) -> DataFrame:
     return ingest.parsed_lines(lines).filter(F.col("reason").isNull()).withColumn(
         "h", F.unhex(F.sha2(F.col("value"), 256)))
@@ -76,68 +70,74 @@ def _earliest(copies: DataFrame) -> DataFrame:
     return copies.groupBy("h").agg(first.alias("_b")).select("h", "_b.*")
 
 
+def _copies(spark: SparkSession, out: str) -> ChangeLog:
+    return ChangeLog(
+        spark, out, "h binary, line_id bigint, source_file string, ingest_ts timestamp, value string", _earliest)
+
+
 def earliest_copy_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
     """Keep each valid line text's earliest copy (ties to the smaller line_id)."""
-    _run_batches(lines, lambda batch: _earliest(_valid_with_hash(batch)), checkpoint, out)
+    run_into(_copies(lines.sparkSession, out), lines, _valid_with_hash, checkpoint)
 
 
 def read_earliest_copies(spark: SparkSession, out: str) -> DataFrame:
     """One row per distinct valid line text: its earliest copy."""
-    copies = read_batches(spark, out, "h binary, line_id bigint, source_file string, ingest_ts timestamp, value string")
-    return _earliest(copies).drop("h")
+    return _copies(spark, out).read().drop("h")
+
 
+# -- ratings per day and item ----------------------------------------------------
 
-def read_latest(spark: SparkSession, out: str, schema: str, keys, cols) -> DataFrame:
-    """Each key's row from the latest micro-batch that wrote it."""
-    rows = read_batches(spark, out, schema + ", batch_id bigint")
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+def _dated_texts(spark: SparkSession, out: str) -> ChangeLog:
+    return ChangeLog(spark, out, "h binary, review_day date, rating double", lambda rows: rows.dropDuplicates(["h"]))
 
 
 def daily_ratings_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
     """Keep one dated rating per valid line text, known by its hash."""
     def dated(batch: DataFrame) -> DataFrame:
         return _valid_with_hash(batch).filter(F.col("review_time").isNotNull()).select(
-            "h", F.to_date(F.timestamp_seconds("review_time")).alias("review_day"), "rating").dropDuplicates(["h"])
+            "h", F.to_date(F.timestamp_seconds("review_time")).alias("review_day"), "rating")
 
-    _run_batches(lines, dated, checkpoint, out)
+    run_into(_dated_texts(lines.sparkSession, out), lines, dated, checkpoint)
 
 
 def read_daily_ratings(spark: SparkSession, out: str) -> DataFrame:
     """Ratings and their mean per review day; copies of a line count once, however late they came."""
-    firsts = read_batches(spark, out, "h binary, review_day date, rating double").dropDuplicates(["h"])
-    return firsts.groupBy("review_day").agg(
+    return _dated_texts(spark, out).read().groupBy("review_day").agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
 
 
-def item_support_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
-    """Count each item's distinct raters: a replaced rating keeps its pair, a repeat adds nothing."""
-    pairs = ingest.parse_ratings(lines).dropDuplicates(["user_key", "item_key"])
-    counts = pairs.groupBy("item_key").agg(F.count(F.lit(1)).alias("ratings"))
+def _rated_pairs(spark: SparkSession, out: str) -> ChangeLog:
+    return ChangeLog(spark, out, "user_key string, item_key string", lambda rows: rows.distinct())
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+def item_support_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
+    """Keep the distinct (user, item) pairs, from which each item's raters are counted."""
+    run_into(_rated_pairs(lines.sparkSession, out), lines,
+             lambda batch: ingest.parse_ratings(batch).select("user_key", "item_key"), checkpoint)
 
 
 def read_item_support(spark: SparkSession, out: str, min_count: int = 25) -> DataFrame:
-    counts = read_latest(spark, out, "item_key string, ratings bigint", ["item_key"], ["ratings"])
+    """Distinct raters per item: a replaced rating keeps its pair, a repeat adds nothing."""
+    counts = _rated_pairs(spark, out).read().groupBy("item_key").agg(F.count(F.lit(1)).alias("ratings"))
     return counts.select("item_key", "ratings", (F.col("ratings") >= min_count).alias("supported"))
 
 
 # -- user biases ----------------------------------------------------------------
 
+def _latest_ratings(spark: SparkSession, out: str) -> ChangeLog:
+    return ChangeLog(spark, out, "user_key string, item_key string, rating double, line_id bigint, ingest_ts timestamp",
+                     ingest.latest_per_pair)
+
+
 def user_bias_stream(lines: DataFrame, checkpoint: str, out: str) -> None:
-    """Keep each pair's latest rating of every micro-batch."""
-    _run_batches(lines, lambda batch: ingest.latest_per_pair(ingest.parse_ratings(batch, keep=("ingest_ts",))),
-                 checkpoint, out)
+    """Keep each pair's latest rating."""
+    run_into(_latest_ratings(lines.sparkSession, out), lines,
+             lambda batch: ingest.parse_ratings(batch, keep=("ingest_ts",)), checkpoint)
 
 
 def read_user_bias(spark: SparkSession, out: str) -> DataFrame:
     """Per user: ratings, mean and bias over current ratings; a replaced rating no longer counts."""
-    rated = ingest.latest_per_pair(read_batches(
-        spark, out, "user_key string, item_key string, rating double, line_id bigint, ingest_ts timestamp"))
+    rated = _latest_ratings(spark, out).read()
     mu, mean = global_mean(rated).scalar(), F.col("total") / F.col("n")
     return user_totals(rated).select(
         "user_key", "n", mean.alias("mean_rating"), (mean - mu).alias("user_bias"), mu.alias("mu"))
@@ -145,44 +145,47 @@ def read_user_bias(spark: SparkSession, out: str) -> DataFrame:
 
 # -- scored pairs ---------------------------------------------------------------
 
-_SUMS = "run_id string, model string, split string, sse double, n bigint"
+def _sums(spark: SparkSession, out: str) -> ChangeLog:
+    return ChangeLog(
+        spark, out, "run_id string, model string, split string, sse double, n bigint",
+        lambda rows: rows.groupBy("run_id", "model", "split").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n")))
 
 
 def scored_sums_stream(scored: DataFrame, checkpoint: str, out: str) -> None:
-    """Write each micro-batch's per-group squared-error sums and counts."""
-    def sums(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.filter(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
-        partial = ok.groupBy("run_id", "model", "split").agg(
-            F.sum(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("sse"),
-            F.count(F.lit(1)).alias("n"))
-        write_batch(partial, out, batch_id)
+    """Keep the squared-error sum and count of every group."""
+    def errors(batch: DataFrame) -> DataFrame:
+        return batch.filter(F.col("prediction").isNotNull() & ~F.isnan("prediction")).select(
+            "run_id", "model", "split", F.pow(F.col("rating") - F.col("prediction"), 2).alias("sse"),
+            F.lit(1).cast("bigint").alias("n"))
 
-    run_available(scored.writeStream.foreachBatch(sums), checkpoint)
+    run_into(_sums(scored.sparkSession, out), scored, errors, checkpoint)
 
 
 def read_scored_rmse(spark: SparkSession, out: str) -> DataFrame:
-    sums = read_batches(spark, out, _SUMS).groupBy("run_id", "model", "split").agg(
-        F.sum("sse").alias("sse"), F.sum("n").alias("n"))
-    return sums.select("run_id", "model", "split", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-                       "n")
+    return _sums(spark, out).read().select(
+        "run_id", "model", "split", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"), "n")
 
 
 # -- tuning winners ---------------------------------------------------------------
 
-_TRIALS = ("run_id string, model string, trial int, rank int, max_iter int, reg_param double, rmse double, "
-           "logged_at timestamp, trial_row bigint")
+_TRIAL = ["rank", "max_iter", "reg_param", "rmse", "logged_at", "trial_row"]
 
 
-def tuning_best_stream(trials: DataFrame, checkpoint: str, out: str) -> None:
-    """Keep each trial's latest row of every micro-batch."""
-    def latest(batch: DataFrame) -> DataFrame:
-        row = F.struct("rank", "max_iter", "reg_param", "rmse", "logged_at", "trial_row")
-        return batch.groupBy(*tuning.TRIAL_KEY).agg(
-            F.max_by(row, F.struct("logged_at", "trial_row")).alias("_r")).select(*tuning.TRIAL_KEY, "_r.*")
+def _trials(spark: SparkSession, out: str) -> ChangeLog:
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*tuning.TRIAL_KEY).agg(
+            F.max_by(F.struct(*_TRIAL), F.struct("logged_at", "trial_row")).alias("_r")).select(*tuning.TRIAL_KEY, "_r.*")
 
-    _run_batches(trials, latest, checkpoint, out)
+    return ChangeLog(spark, out, "run_id string, model string, trial int, rank int, max_iter int, reg_param double, "
+                                 "rmse double, logged_at timestamp, trial_row bigint", latest)
+
+
+def tuning_best_stream(trials: DataFrame, checkpoint: str, out: str) -> None:
+    """Keep each trial's latest row."""
+    run_into(_trials(trials.sparkSession, out), trials,
+             lambda batch: batch.select(*tuning.TRIAL_KEY, *_TRIAL), checkpoint)
 
 
 def read_tuning_best(spark: SparkSession, out: str) -> DataFrame:
     """Each run and model's current winner; a trial that was logged again counts as last logged."""
-    return tuning.best_setting(tuning.tuning_log(read_batches(spark, out, _TRIALS)))
+    return tuning.best_setting(tuning.tuning_log(_trials(spark, out).read()))

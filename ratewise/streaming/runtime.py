@@ -2,15 +2,18 @@
 
 Every job reads a table as a file stream, runs with ``availableNow`` (process
 what has landed, then stop) and keeps its progress in a checkpoint folder, so
-a stopped job resumes where it left off. Batch sinks write each micro-batch
-to a folder named by its batch id with overwrite, so a batch replayed after a
-failure replaces its own output instead of adding to it.
+a stopped job resumes where it left off. Reduced micro-batches go to a change log
+under their batch id, so a batch replayed after a failure replaces its own output
+instead of adding to it, and a long log is folded once the stream has stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from ratewise.plans.change_log import FOLD_AFTER, ChangeLog
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -41,13 +44,10 @@ def run_available(writer, checkpoint: str, path: str = None) -> None:
         raise query.exception()
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder; a replay overwrites it."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
-
+def run_into(log: ChangeLog, stream: DataFrame, rows: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
+    """Add ``rows(batch)`` of every micro-batch to the log."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write(rows(batch), batch_id)
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All micro-batch outputs under ``path`` (empty when none has been written)."""
-    if not _is_directory(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+    log.fold(FOLD_AFTER)

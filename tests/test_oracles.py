@@ -15,6 +15,7 @@ CASES = {
     "dedupe_ratings": (J.dedupe_ratings_job, I.DEDUPE_RATINGS_SQL),
     "review_ingest": (J.review_ingest_job, I.REVIEW_INGEST_SQL),
     "ratings_upsert": (J.ratings_upsert_job, I.REVIEW_INGEST_SQL),
+    "ratings_compaction": (J.ratings_compaction_job, I.FILES_IN_USE_SQL),
     "ratings_as_of": (J.ratings_as_of_job, I.RATINGS_AS_OF_SQL),
     "invalid_line_summary": (J.invalid_line_summary_job, I.INVALID_LINE_SUMMARY_SQL),
     "review_time_range": (J.review_time_range_job, I.REVIEW_TIME_RANGE_SQL),

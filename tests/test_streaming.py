@@ -175,3 +175,36 @@ def test_merging_in_any_order_and_twice(spark, landed, scratch):
     batch = ingest.latest_per_pair(ingest.parse_ratings(lines, keep=("ingest_ts",)))
     assert spark_rows(table.read()) == spark_rows(batch)
     assert spark_rows(table.quarantine()) == spark_rows(ingest.invalid_review_lines(lines))
+
+
+def test_folded_tables_read_the_same(spark, landed, scratch):
+    lines, staged = landed
+    table, parts = RatingsTable(spark, scratch), [spark.read.parquet(f"{staged}/part{k}") for k in range(PARTS)]
+    assert table.read().count() == 0 and not table.fold()
+    table.merge(parts[3], "part3")
+    table.merge(parts[1], "part1")
+    assert not table.fold(at_least=3) and table.fold() and not table.fold()
+    table.merge(parts[1], "part1")  # delivered again after the fold
+    table.merge(parts[0], "part0")  # older than what the snapshot holds
+    batch = spark_rows(ingest.latest_per_pair(ingest.parse_ratings(lines, keep=("ingest_ts",))))
+    read_files = table.log.read().inputFiles()
+    assert {f.split("/changes/")[1].split("/")[0] for f in read_files} == {"snapshots", "batches"}
+    assert len({f.rsplit("/", 1)[0] for f in read_files}) == 2  # the snapshot and the one later batch
+    table.merge(parts[2], "part2")
+    assert spark_rows(table.read()) == batch
+    assert table.fold()
+    assert spark_rows(table.read()) == batch
+    assert spark_rows(table.quarantine()) == spark_rows(ingest.invalid_review_lines(lines))
+    report = table.files_in_use(lines).collect()
+    assert sum(r["current"] for r in report) == len(batch[1]) and sum(r["lines"] for r in report) == lines.count()
+
+
+def test_sums_count_once_across_folds(spark, scratch):
+    log = feed._sums(spark, scratch)
+    one = spark.createDataFrame([("r", "weak", "dev", 2.0, 1)], log.schema)
+    for batch_id in (0, 1, 1):
+        log.write(one, batch_id)
+    assert log.fold()
+    for batch_id in (1, 2):
+        log.write(one, batch_id)
+    assert [(r["sse"], r["n"]) for r in log.read().collect()] == [(6.0, 3)]
