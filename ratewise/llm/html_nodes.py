@@ -17,16 +17,11 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}
         "tr": {"tr", "td", "th"}}
 SCOPES = frozenset({"ul", "ol", "menu", "dl", "table"})
 PAGE_PARTS = frozenset("nav header footer aside form menu dialog".split())
-#: Words in class, id and role that name the surroundings of an article.
-SURROUNDINGS = frozenset("""ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments
-consent cookie cookies copyright discussion disqus footer form gdpr header login masthead menu modal nav navbar
-navigation newsletter notice notification pager pagination popup promo promotion related reply replies respond search
-share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
-#: Words in class, id and role that name the article itself.
-CONTENT = frozenset("article articlebody body content entry main post story text".split())
+INLINE = frozenset("span a b i em strong small".split())  # elements of their own only if they bear a name
 
-FEATURES = ["part_tag", "content_tag", "heading", "paragraph", "list", "surroundings_word", "content_word",
-            "inside_part", "inside_content", "depth", "text_log", "link_share", "density", "siblings", "page_share"]
+FEATURES = ["part_tag", "content_tag", "heading", "paragraph", "list", "inline", "worst_name", "mean_name",
+            "inside_part", "inside_name", "inside_content", "beside_content", "depth", "text_log", "link_share",
+            "density", "siblings", "page_share", "sibling_share", "holds_title", "start"]
 
 
 class PageNodes(HTMLParser):
@@ -36,6 +31,7 @@ class PageNodes(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.depths, self.words = ["html"], [-1], [0], [frozenset()]
         self.chars, self.linked, self.children, self.elements = [0], [0], [0], [1]
+        self.starts, self.seen = [0], 0
         self.open = [0]
         self.blocks: list[list[tuple[int, str]]] = [[]]
         self.silent, self.link = "", False
@@ -59,13 +55,13 @@ class PageNodes(HTMLParser):
             self._end_implied(tag)
         if tag == "br":
             self.handle_data("\n")
-        elif tag in BLOCKS - {"html", "body", "hr"} or words & SURROUNDINGS and tag in ("span", "a", "b", "i", "em"):
+        elif tag in BLOCKS - {"html", "body", "hr"} or words and tag in INLINE:
             parent = self.open[-1]
             self.children[parent] += 1
             self.open.append(len(self.tags))
             for column, value in ((self.tags, tag), (self.parents, parent), (self.words, words), (self.chars, 0),
                                   (self.depths, self.depths[parent] + 1), (self.linked, 0), (self.children, 0),
-                                  (self.elements, 1)):
+                                  (self.elements, 1), (self.starts, self.seen)):
                 column.append(value)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,6 +90,7 @@ class PageNodes(HTMLParser):
             node, n = self.open[-1], len(data.strip())
             self.blocks[-1].append((node, data))
             self.chars[node] += n
+            self.seen += n
             self.linked[node] += n * self.link
 
     def _begin_block(self) -> None:
@@ -112,23 +109,36 @@ class PageNodes(HTMLParser):
             elif name in SCOPES or name in BLOCKS and tag not in ENDS:
                 return
 
-    def features(self) -> list[list[float]]:
-        """One row of FEATURES for each element, with sums over its whole subtree."""
+    def features(self, names: dict[str, float]) -> list[list[float]]:
+        """One row of FEATURES for each element, with sums over its whole subtree.
+
+        ``names`` gives the log odds that an element with a word in its class, id or role is content.
+        """
         n = len(self.tags)
         chars, linked, elements = list(self.chars), list(self.linked), list(self.elements)
+        longest = [0] * n  # text of an element's longest child
+        content = [tag in ("article", "main") for tag in self.tags]
+        titled = [tag == "h1" for tag in self.tags]
         for k in range(n - 1, 0, -1):
+            up = self.parents[k]
             for column in (chars, linked, elements):
-                column[self.parents[k]] += column[k]
+                column[up] += column[k]
+            longest[up] = max(longest[up], chars[k])
+            content[up] |= content[k]
+            titled[up] |= titled[k]
         rows: list[list[float]] = []
         for k in range(n):
-            tag, words, parent = self.tags[k], self.words[k], self.parents[k]
+            tag, parent = self.tags[k], self.parents[k]
             up = rows[parent] if k else [0.0] * len(FEATURES)
+            odds = [names.get(w, 0.0) for w in self.words[k]] or [0.0]
+            inside_content = max(up[1], up[10])
             rows.append([
                 tag in PAGE_PARTS, tag in ("article", "main"), tag in ("h1", "h2", "h3", "h4", "h5", "h6"), tag == "p",
-                tag in ("ul", "ol", "li", "dl"), bool(words & SURROUNDINGS), bool(words & CONTENT),
-                max(up[0], up[5], up[7]), max(up[1], up[6], up[8]), self.depths[k], math.log1p(chars[k]),
-                linked[k] / max(chars[k], 1), math.log1p(chars[k] / elements[k]),
-                math.log1p(self.children[parent] if k else 0), chars[k] / max(chars[0], 1)])
+                tag in ("ul", "ol", "li", "dl"), tag in INLINE, min(odds), sum(odds) / len(odds), max(up[0], up[8]),
+                min(up[7], up[9]), inside_content, content[0] and not content[k] and not inside_content,
+                self.depths[k], math.log1p(chars[k]), linked[k] / max(chars[k], 1), math.log1p(chars[k] / elements[k]),
+                math.log1p(self.children[parent] if k else 0), chars[k] / max(chars[0], 1),
+                chars[k] / max(longest[parent] if k else chars[k], 1), titled[k], self.starts[k] / max(chars[0], 1)])
         return rows
 
     def text(self, kept: list[bool]) -> str:
