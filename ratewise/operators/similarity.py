@@ -169,12 +169,9 @@ def banded(vecs: DataFrame, min_cosine: float, recall: float, seed: int) -> Data
     signed = vecs.withColumn(
         "_buckets", _band_signatures(lsh_bands(min_cosine, recall, bits), bits, seed)(F.col("features")))
     return signed.select(
-        "run_id", "key", "features", "norm", "_buckets",
-        F.posexplode("_buckets").alias("_band", "_bucket"),
-    ).withColumn(
-        "_g", F.concat_ws("|", "run_id", F.col("_band").cast("string"),
-                          F.col("_bucket").cast("string"))
-    )
+        "run_id", "key", "features", "norm", F.posexplode("_buckets").alias("_band", "_bucket"),
+    ).withColumn("_g", F.concat_ws("|", "run_id", F.col("_band").cast("string"), F.col("_bucket").cast("string"))
+                 ).drop("_band", "_bucket")
 
 
 def approx_similar(
@@ -188,22 +185,16 @@ def approx_similar(
     """Pairs of one side with exact cosine >= ``min_cosine``, found through LSH bands.
 
     Candidates share a bucket in some band. A pair colliding in several bands
-    is kept only in the first of them, so no pair appears twice and no
-    distinct is needed. Vectors of one bucket are paired through
+    is scored in each; repeats go once only the similar pairs are left, so that
+    no vector has to carry its signature along. Vectors of one bucket are paired through
     ``block_pairs``, so a crowded bucket (copies of one vector all land
     together) still spreads over tasks. Zero vectors take part in no pair.
     """
     size = max_length(factors)
     vecs = vectors(factors, side, size).filter(F.col("norm") > 0)
     rows = banded(vecs, min_cosine, recall, seed)
-    pairs = block_pairs(rows, rows, "_g", block_rows, triangle=True,
-                        carry=("run_id", "_band", "_buckets"), size=size)
-    first_band = F.array_position(
-        F.zip_with(F.col("left__buckets"), F.col("right__buckets"), lambda a, b: a == b),
-        True,
-    ) - 1
-    # The cosine comes first: it is plain arithmetic and leaves few pairs whose signatures to compare.
-    similar = pairs.withColumn("cosine", cosine(F.col("dot"), F.col("left_norm"), F.col("right_norm"))).filter(
-        F.col("cosine") >= min_cosine)
-    return similar.filter(F.col("left__band") == first_band).select(
-        F.col("left_run_id").alias("run_id"), "left_key", "right_key", "cosine")
+    pairs = block_pairs(rows, rows, "_g", block_rows, triangle=True, carry=("run_id",), size=size)
+    similar = pairs.select(
+        F.col("left_run_id").alias("run_id"), "left_key", "right_key",
+        cosine(F.col("dot"), F.col("left_norm"), F.col("right_norm")).alias("cosine")).filter(F.col("cosine") >= min_cosine)
+    return similar.dropDuplicates(["run_id", "left_key", "right_key"])
