@@ -19,29 +19,39 @@ from ratewise.llm.tables import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Each row is judged by its whole text alone, null as empty, so repeated rows share their fate
+    and an empty table stays empty.
+    """
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     model = quality.fit_quality(docs, labels.filter(~quality.held_out(F.col("doc_id"))))
     return quality.keep_good(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text, the one with the largest id; null and empty texts are one text."""
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word runs."""
+    """Keep one document of each group that shares four fifths of its five-word runs, the one with the smallest id.
+
+    A text of fewer words is one run. Texts without words and rows without an id all stay.
+    """
     return ngram_join.drop_near_duplicates(docs, ngram_words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each document as often as the target weights of the sources ask for."""
+    """Take each document as often as the target weights of the sources ask for.
+
+    Rows that share an id are taken alike; a null source is a source of its own.
+    """
     return mixing.take_copies(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' ids, texts and token ids."""
+    """The documents' ids, texts and token ids; a null text reads as empty and has none."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return byte_bpe.encode(docs, path)
 
