@@ -26,3 +26,20 @@ def test_empty_documents(spark, data_dir, tmp_path):
     spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     shutil.copy(f"{data_dir}/sf0.001/labels.parquet", tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_odd_rows_pass_every_stage(spark, odd_docs, data_dir, tmp_path):
+    def texts(docs):
+        return {(r["text"] or "").lower() for r in docs.select("text").collect()}
+
+    folder, docs, stages = f"{data_dir}/sf0.001", odd_docs, dict(corpus_pipeline.STAGES)
+    assert texts(stages["quality classifier"](spark, docs, folder)) <= texts(docs)
+    for name in ("exact deduplication", "near-duplicate join"):
+        kept = stages[name](spark, docs, folder)
+        assert kept.columns == docs.columns and texts(kept) == texts(docs), name
+        kept.write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    mixed = stages["source mixing"](spark, docs, folder)
+    assert mixed.columns == docs.columns and texts(mixed) <= texts(docs)
+    encoded = stages["byte-level BPE"](spark, docs, folder).collect()
+    assert len(encoded) == docs.count() and all((r["text"] == "") == (not r["token_ids"]) for r in encoded)
