@@ -1,7 +1,7 @@
 """Cosine similarity of saved factor vectors: exact all-pairs, top-k and LSH candidates.
 
 Exact jobs pair vectors within a run through ``block_pairs``, so a large run
-spreads over many tasks. Norms are computed once per vector, before pairing.
+spreads over many tasks; the top-k jobs skip groups that are too far away. Norms are computed once per vector, before pairing.
 Approximate jobs use random-hyperplane (SimHash) signatures cut into bands:
 two vectors become candidates when some band's bits match, and every
 candidate is verified with its exact cosine, so no false pair is returned.
@@ -13,11 +13,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.vectors import cosine, max_length
 from ratewise.operators.factors import vectors
+from ratewise.operators.nearest import nearest
 from ratewise.operators.pairs import block_pairs
 
 PAIR_COLUMNS = ["run_id", "left_key", "right_key", "cosine"]
@@ -78,33 +79,23 @@ def factor_similarity_job(factors: DataFrame, out_root: str, block_rows: int = 5
     return write_similarity(factor_similarity(factors, block_rows), out_root)
 
 
-def _top_neighbours(pairs: DataFrame, k: int, key: str) -> DataFrame:
-    order = Window.partitionBy("run_id", "left_key").orderBy(
-        F.col("cosine").desc(), F.col("right_key").asc()
-    )
-    ranked = pairs.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k)
-    return ranked.select(
-        "run_id", F.col("left_key").alias(key), F.col("right_key").alias("neighbour_key"),
+def _top_neighbours(factors: DataFrame, side: str, k: int, block_rows: int) -> DataFrame:
+    size = max_length(factors)
+    closest = nearest(vectors(factors, side, size).filter(F.col("norm") > 0), k, size, block_rows)
+    return closest.select(
+        "run_id", F.col("left_key").alias(f"{side}_key"), F.col("right_key").alias("neighbour_key"),
         "cosine", F.col("position").cast("int"),
     )
 
 
-def _neighbour_pairs(factors: DataFrame, side: str, block_rows: int) -> DataFrame:
-    """Ordered pairs of distinct entities of one side, with non-null cosine."""
-    size = max_length(factors)
-    vecs = vectors(factors, side, size).filter(F.col("norm") > 0)
-    pairs = _cosines(block_pairs(vecs, vecs, "run_id", block_rows, size=size))
-    return pairs.filter((F.col("left_key") != F.col("right_key")) & F.col("cosine").isNotNull())
-
-
 def similar_items_top_k(factors: DataFrame, k: int = 10, block_rows: int = 512) -> DataFrame:
     """Each item's ``k`` most similar other items of its run, ties to the smaller key."""
-    return _top_neighbours(_neighbour_pairs(factors, "item", block_rows), k, "item_key")
+    return _top_neighbours(factors, "item", k, block_rows)
 
 
 def similar_users_top_k(factors: DataFrame, k: int = 10, block_rows: int = 512) -> DataFrame:
     """Each user's ``k`` most similar other users of its run, ties to the smaller key."""
-    return _top_neighbours(_neighbour_pairs(factors, "user", block_rows), k, "user_key")
+    return _top_neighbours(factors, "user", k, block_rows)
 
 
 def similar_pairs_above(factors: DataFrame, min_cosine: float = 0.3,
