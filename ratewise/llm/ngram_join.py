@@ -6,6 +6,8 @@ matrix with its transpose. It is computed in blocks, and only where a link is po
 * Equal sets of n-grams become one document first, however many copies there are.
 * Two linked sets share one of their rarest n-grams. What follows it, and how many n-grams of
   each range of hashes both have, bounds their overlap; pairs below what their sizes ask for go.
+* A long text fills every range alike, so the pairs left are counted again over as many ranges
+  as their sets need.
 * What is left falls into small groups. Each is cut into tiles of at most two blocks, by set
   size, and a tile's overlaps are the product of its two incidence blocks. A block is bounded
   by its n-grams too, and overlaps add up over ranges of hashes, so long texts need no more
@@ -110,6 +112,8 @@ def _size_class(percent: int) -> Column:
 def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ids whose connected groups hold every link: sharers of a rare n-gram, alike in size.
 
+    ``needed`` is 100 + percent times the least overlap of a link, and null for sets tied without a comparison.
+
     Where few sets share one, each pair must still be able to reach the overlap that the sizes
     ask for, by what follows the n-gram and by the counts per bin of hashes. Where many do,
     each is only tied to the first of them, so that links stay as few as the sets.
@@ -132,11 +136,52 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
     bins = sets.select("id", "bins")
     common = sum((F.least(F.get("bins", F.lit(k)), F.get("bins2", F.lit(k))) for k in range(BINS)), F.lit(0))
     close = pairs.join(bins, "id").join(bins.toDF("id2", "bins2"), "id2").filter(common * (100 + percent) >= F.col("needed"))
-    links = stored(close.select("id", "id2").union(crowds.distinct()), "possible-links")
+    links = stored(close.select("id", "id2", "needed").union(
+        crowds.distinct().withColumn("needed", F.lit(None).cast("long"))), "possible-links")
     discard(holders)
     return links
 
 
+def range_counts(ngrams: np.ndarray) -> np.ndarray:
+    """N-grams per range of hashes: 2 to 4 a range on average, then halving the ranges down to one."""
+    levels = max(len(ngrams).bit_length() - 2, 0)
+    counts = [np.bincount((ngrams >> np.uint64(1)) >> np.uint64(63 - levels), minlength=1 << levels)]
+    while len(counts[-1]) > 1:
+        counts.append(counts[-1].reshape(-1, 2).sum(axis=1))
+    return np.concatenate(counts)
+
+
+def most_shared(a: Column, b: Column) -> Column:
+    """Bound on the n-grams that two sets share, from the finest ``range_counts`` that both have."""
+    ranges = F.least(F.size(a), F.size(b)) + 1  # twice their number
+
+    def at(counts: Column) -> Column:
+        return F.slice(counts, F.size(counts) + 2 - ranges, (ranges / 2).cast("int"))
+
+    return F.aggregate(F.zip_with(at(a), at(b), lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+
+
+def _close_links(possible: DataFrame, nodes: DataFrame, rows: DataFrame, length: int, percent: int) -> DataFrame:
+    """The possible links without those whose counts over fine ranges rule out the overlap they need."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = WindowHasher()
+        for batch in in_slices(batches):
+            yield pd.DataFrame({"id": batch["id"].to_numpy(), "hash": batch["hash"].to_numpy(),
+                                "counts": [range_counts(ngram_set(hasher, text, length)) for text in batch["text"]]})
+
+    pairs = possible.filter("needed is not null")
+    ends = pairs.select("id").union(pairs.select("id2")).distinct().toDF("node").join(nodes, "node")
+    slot = F.pmod(F.xxhash64("id", "hash"), F.lit(1 << SLOT_BITS))
+    counts = only_slots(rows, slot, ends, slot).mapInPandas(
+        counted, f"id {rows.schema['id'].dataType.simpleString()}, hash long, counts array<int>").dropDuplicates(["id", "hash"])
+    counts = stored(counts.join(ends, ["id", "hash"]).select("node", "counts"), "range-counts")
+    both = pairs.join(counts.toDF("id", "a"), "id").join(counts.toDF("id2", "b"), "id2")
+    close = both.filter(most_shared(F.col("a"), F.col("b")) * (100 + percent) >= F.col("needed"))
+    links = stored(close.select("id", "id2").union(possible.filter("needed is null").select("id", "id2")), "close-links")
+    discard(counts)
+    return links
+
+
 def _tiles(groups: DataFrame, percent: int) -> DataFrame:
     """id and tile of every document: any two of a group that may be linked meet in one tile.
 
@@ -216,10 +261,13 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, ngram_words: int, perc
     ).withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
     sets = equal.select(F.col("node").alias("id"), "n", "rare", "bins")
     possible = _possible_links(sets, percent)
-    coarse = components(possible).withColumnRenamed("node", "id")
+    nodes = equal.select("node", "first.*")
+    close = _close_links(possible, nodes, rows, ngram_words, percent)
     discard(possible)
+    coarse = components(close).withColumnRenamed("node", "id")
+    discard(close)
     tiles = _tiles(sets.select("id", "n").join(coarse, "id"), percent).withColumnRenamed("id", "node")
-    tiles = stored(tiles.join(equal.select("node", "first.*"), "node"), "tiles")
+    tiles = stored(tiles.join(nodes, "node"), "tiles")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WindowHasher()

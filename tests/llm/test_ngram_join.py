@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratewise.llm import ngram_join
 
@@ -100,3 +101,15 @@ def test_long_near_copies_make_small_tiles(make_docs, monkeypatch):
         for i, row in enumerate(shared):
             for j, n in enumerate(row, cut if cut < len(sets) else 0):
                 assert i == j or n == len(np.intersect1d(sets[i], sets[j]))
+
+
+def test_range_counts_bound_the_overlap(spark):
+    rng = np.random.default_rng(8)
+    shared = rng.integers(0, 1 << 64, 3_000, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([shared[:k], rng.integers(0, 1 << 64, n, dtype=np.uint64)]))
+            for k, n in [(0, 1), (1, 0), (3, 2), (900, 100), (1_000, 30), (3_000, 2_000), (2_000, 3_000), (0, 5_000)]]
+    rows = spark.createDataFrame([(k, ngram_join.range_counts(s).tolist()) for k, s in enumerate(sets)], "k int, a array<int>")
+    pairs = rows.crossJoin(rows.toDF("k2", "b")).select("k", "k2", ngram_join.most_shared(F.col("a"), F.col("b")).alias("most")).collect()
+    for r in pairs:
+        assert len(np.intersect1d(sets[r["k"]], sets[r["k2"]])) <= r["most"] <= min(len(sets[r["k"]]), len(sets[r["k2"]]))
+    assert {(r["k"], r["k2"]): r["most"] for r in pairs}[5, 7] < 0.8 * 5_000
