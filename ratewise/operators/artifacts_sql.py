@@ -4,6 +4,7 @@ Tables: ``scored_pairs`` (held-out predictions), ``tuning_trials`` (trial
 logs) and ``factor_vectors`` (saved factors). Used as test oracles.
 """
 
+from ratewise.operators.ingest_sql import DEDUPE_RATINGS_SQL
 from ratewise.operators.prepare_sql import TRAIN_DEV_SQL
 
 
@@ -236,3 +237,48 @@ WITH latest AS (
 SELECT run_id, model, avg(gain / best) AS ndcg, count(*) AS users
 FROM gains WHERE best > 0 GROUP BY ALL
 """
+
+PREDICTOR_SIGNIFICANCE_SQL = """
+WITH latest AS (
+  SELECT run_id, user_key, item_key, model, rating, prediction FROM scored_pairs WHERE split = 'test'
+  QUALIFY row_number() OVER (PARTITION BY run_id, user_key, item_key, model ORDER BY score_id DESC) = 1
+), errors AS (
+  SELECT *, (rating - prediction) ** 2 AS error FROM latest WHERE isfinite(rating) AND isfinite(prediction)
+), diffs AS (
+  SELECT a.run_id, a.model AS left_model, b.model AS right_model, a.user_key, a.error - b.error AS d,
+         avg(a.error - b.error) OVER (PARTITION BY a.run_id, a.model, b.model) AS mean_diff
+  FROM errors a JOIN errors b USING (run_id, user_key, item_key) WHERE a.model < b.model
+), by_user AS (
+  SELECT run_id, left_model, right_model, user_key, mean_diff, count(*) AS pairs, sum(d - mean_diff) AS s
+  FROM diffs GROUP BY ALL
+), compared AS (
+  SELECT run_id, left_model, right_model, CAST(sum(pairs) AS BIGINT) AS n, count(*) AS users, mean_diff,
+         CASE WHEN count(*) > 1 THEN sqrt(count(*) / (count(*) - 1) * sum(s * s)) / sum(pairs) END AS std_error
+  FROM by_user GROUP BY run_id, left_model, right_model, mean_diff
+)
+SELECT *, CASE WHEN abs(mean_diff) > 1.96 * std_error
+               THEN CASE WHEN mean_diff < 0 THEN left_model ELSE right_model END END AS better
+FROM compared
+"""
+
+RECOMMENDATION_AUDIT_SQL = f"""
+WITH lists AS ({RECOMMEND_FOR_USERS_SQL}), rated AS ({DEDUPE_RATINGS_SQL}),
+catalogue AS (
+  SELECT run_id, item_key,
+         (SELECT count(DISTINCT user_key) FROM lists l WHERE l.run_id = i.run_id AND l.item_key = i.item_key) AS c,
+         (SELECT count(*) FROM rated r WHERE r.item_key = i.item_key) AS popularity
+  FROM (SELECT DISTINCT run_id, entity_key AS item_key FROM factor_vectors WHERE side = 'item') i
+), gaps AS (
+  SELECT a.run_id, sum(abs(a.c - b.c)) AS gap FROM catalogue a JOIN catalogue b USING (run_id) GROUP BY ALL
+), users AS (SELECT run_id, count(DISTINCT user_key) AS users FROM lists GROUP BY ALL
+), common AS (
+  SELECT a.run_id, count(*) AS met FROM lists a JOIN lists b USING (run_id, item_key)
+  WHERE a.user_key <> b.user_key GROUP BY ALL
+)
+SELECT run_id, users, count(*) AS items, count(*) FILTER (c > 0) AS recommended,
+       gap / (2 * count(*) * sum(c)) AS gini,
+       CASE WHEN users > 1 THEN coalesce(met, 0) / (users * (users - 1)) END AS shared,
+       sum(c * popularity) / sum(c) AS list_popularity, avg(popularity) AS item_popularity
+FROM catalogue JOIN users USING (run_id) JOIN gaps USING (run_id) LEFT JOIN common USING (run_id)
+GROUP BY run_id, users, gap, met
+"""

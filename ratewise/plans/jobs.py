@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import baselines as B
 from ratewise.operators import counts, encoding, factors, ingest, metrics, prepare, similarity
-from ratewise.operators import sketches, tuning
+from ratewise.operators import model_comparison, sketches, tuning
 from ratewise.plans import experiment as X
 from ratewise.plans import recommendations, upsert
 from ratewise.session import materialize, scratch_path
@@ -336,6 +336,14 @@ def score_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.score_report(T.scored_pairs(spark, tables_dir), 5)
 
 
+def predictor_significance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_comparison.predictor_significance(T.scored_pairs(spark, tables_dir))
+
+
+def blend_predictors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_comparison.blend_predictors(T.scored_pairs(spark, tables_dir))
+
+
 # -- tuning trials -----------------------------------------------------------
 
 def tuning_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,6 +391,19 @@ def recommend_unseen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     _history(spark, tables_dir), 10)
 
 
+def recommend_without_refit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten items of every current rater under saved item vectors, newcomers included."""
+    return recommendations.recommend_without_refit(_deduped(spark, tables_dir), T.factor_vectors(spark, tables_dir))
+
+
+def recommendation_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage, variety and popularity of the lists that each run recommends."""
+    saved = T.factor_vectors(spark, tables_dir)
+    items = saved.filter(F.col("side") == "item").select("run_id", F.col("entity_key").alias("item_key"))
+    lists = materialize(factors.recommend_for_users(saved, 10).select("run_id", "user_key", "item_key"))
+    return recommendations.recommendation_audit(lists, items, ingest.dedupe_ratings(_lines(spark, tables_dir)))
+
+
 def transpose_factors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factors.transpose_factors(T.factor_vectors(spark, tables_dir))
 

@@ -48,6 +48,8 @@ CASES = {
     "top_k_rmse": (J.top_k_rmse_job, A.TOP_K_RMSE_SQL),
     "score_report": (J.score_report_job, A.SCORE_REPORT_SQL),
     "ranking_quality": (J.ranking_quality_job, A.RANKING_QUALITY_SQL),
+    "predictor_significance": (J.predictor_significance_job, A.PREDICTOR_SIGNIFICANCE_SQL),
+    "recommendation_audit": (J.recommendation_audit_job, A.RECOMMENDATION_AUDIT_SQL),
     "tuning_log": (J.tuning_log_job, A.TUNING_LOG_SQL),
     "best_setting": (J.best_setting_job, A.BEST_SETTING_SQL),
     "tuning_summary": (J.tuning_summary_job, A.TUNING_SUMMARY_SQL),
