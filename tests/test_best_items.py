@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import best_items as B
 from ratewise.operators.encoding import positions
+from ratewise.operators.pairs import block_best
 from ratewise.plans import recommendations
 from ratewise.plans.experiment import Config, Experiment, Grid
 
@@ -35,6 +36,15 @@ def test_pruned_search_equals_brute_force(spark, monkeypatch):
     assert got == want
 
 
+def test_only_the_best_items_leave_a_block(spark):
+    rng = random.Random(3)
+    items = vectors(spark, [("r", f"i{k:03}", [float(rng.randrange(4)), 1.0]) for k in range(200)])
+    users = vectors(spark, [("r", f"u{k:02}", [rng.uniform(0.1, 1), 1.0]) for k in range(50)])
+    found = block_best(users, items, "run_id", 3, 2)
+    assert found.count() == 50 * 3
+    assert found.select("right_key").distinct().count() == 3
+
+
 def test_search_skips_levels_that_cannot_win(spark):
     users = vectors(spark, [("r", "u", [1.0, 0.0]), ("r", "low", [1.0, 0.0]), ("r", "new", [1.0, 0.0])])
     found = spark.createDataFrame([("r", "u", 0.99), ("r", "low", 0.5)], "run_id string, left_key string, dot double")
