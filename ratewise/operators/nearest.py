@@ -1,6 +1,6 @@
-"""Exact nearest neighbours by cosine, without comparing all pairs of a run.
+"""Exact nearest neighbours by cosine, without comparing all pairs of a large run.
 
-Some vectors of each run are pivots, and every vector belongs to the group of its closest pivot.
+Runs that fit into one block are compared whole. Of larger ones, some vectors are pivots, and every vector belongs to the group of its closest pivot.
 A vector first meets its own group, where its k-th neighbour limits how far away a better one
 can be. Angles obey the triangle inequality: members of a group that reaches out to angle ``r``
 around its pivot are at least ``angle to the pivot - r`` away. Groups beyond the limit are skipped.
@@ -9,12 +9,13 @@ around its pivot are at least ``angle to the pivot - r`` away. Groups beyond the
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.vectors import cosine
-from ratewise.operators.pairs import block_pairs
+from ratewise.functions.vectors import cosine, max_length
+from ratewise.operators.pairs import BLOCK_ROWS, block_best, block_pairs
 from ratewise.session import materialize
 
 ROUNDING = 1e-6  # angles this close to a limit count as within it
@@ -45,9 +46,10 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k)
 
 
-def _within(left: DataFrame, right: DataFrame, size: int, block_rows: int) -> DataFrame:
-    pairs = block_pairs(left, right, "group", block_rows, size=size).filter(F.col("left_key") != F.col("right_key"))
-    return pairs.select("group.run_id", "left_key", "right_key", _cosine().alias("cosine"))
+def _within(left: DataFrame, right: DataFrame, size: int, block_rows: int, k: int = sys.maxsize, group: str = "group") -> DataFrame:
+    """Cosines of other vectors of the same group, at least the ``k`` best of each left vector."""
+    pairs = block_best(left.withColumn("skip", F.array("key")), right, group, k, size, angles=True, block_rows=block_rows)
+    return pairs.select("run_id" if group == "run_id" else "group.run_id", "left_key", "right_key", F.col("score").alias("cosine"))
 
 
 def visits(vecs: DataFrame, found: DataFrame, k: int, size: int = None, block_rows: int = 512) -> DataFrame:
@@ -65,16 +67,24 @@ def visits(vecs: DataFrame, found: DataFrame, k: int, size: int = None, block_ro
     near = F.acos(_cosine()) <= F.col("left_reach") + F.col("right_reach") + ROUNDING
     return met.filter((F.col("left_pivot") != F.col("right_pivot")) & near).select(
         F.struct("run_id", F.col("right_pivot").alias("pivot")).alias("group"), F.col("left_key").alias("key"),
-        F.col("left_features").alias("features"), F.col("left_norm").alias("norm"))
+        F.col("left_features").alias("features"), F.col("left_norm").alias("norm"), F.cos("left_reach").alias("floor"))
 
 
-def nearest(vecs: DataFrame, k: int, size: int = None, block_rows: int = 512) -> DataFrame:
+def nearest(vecs: DataFrame, k: int, size: int = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """run_id, left_key, right_key, cosine and position (from 1) of each vector's ``k`` nearest others.
 
     ``vecs`` has one row per run_id and key, with features and a norm above zero. Ties go to the
     smaller key; vectors of small runs list all others.
     """
-    vecs = materialize(grouped(vecs, size, block_rows))
-    found = materialize(_closest(_within(vecs, vecs, size, block_rows), k).drop("position"))
-    more = _within(visits(vecs, found, k, size, block_rows), vecs, size, block_rows)
-    return _closest(found.unionByName(more), k)
+    size = size or max_length(vecs)
+    runs = vecs.groupBy("run_id").agg((F.count(F.lit(1)) <= block_rows).alias("_whole"))
+    vecs = vecs.join(runs, "run_id")
+    small = vecs.filter("_whole")
+    found = _within(small, small, size, block_rows, k, "run_id")
+    large = vecs.filter(~F.col("_whole")).drop("_whole")
+    if not large.isEmpty():
+        large = materialize(grouped(large, size, block_rows))
+        near = materialize(_closest(_within(large, large, size, block_rows, k), k).drop("position"))
+        more = _within(visits(large, near, k, size, block_rows), large, size, block_rows, k)
+        found = found.unionByName(near).unionByName(more)
+    return _closest(found, k)
