@@ -38,3 +38,12 @@ def test_most_pairs_are_skipped(spark):
     compared = N.visits(vecs, found, 5, 3).join(sizes, "group").agg(F.sum("n")).first()[0]
     assert compared < 0.2 * len(rows) ** 2
     vecs.unpersist()
+
+
+def test_a_run_of_one_block_keeps_only_the_nearest(spark):
+    rng = random.Random(8)
+    rows = [("r", f"k{k:03}", [rng.gauss(0, 1) for _ in range(3)]) for k in range(120)]
+    vecs = spark.createDataFrame([(run, key, v, math.hypot(*v)) for run, key, v in rows], SCHEMA)
+    near = N._within(vecs, vecs, 3, 500, 4, "run_id")
+    assert near.count() == 120 * 4
+    assert near.filter(F.col("left_key") == F.col("right_key")).isEmpty()
