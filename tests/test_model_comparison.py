@@ -2,7 +2,9 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from ratewise.functions import least_squares
 from ratewise.operators.model_comparison import MODELS, blend_predictors
 from ratewise.plans.recommendations import recommend_without_refit
 
@@ -57,3 +59,14 @@ def test_recommendations_for_newcomers_equal_brute_force(spark):
                 scores = sorted((-float(p @ v), i) for (of, i), v in items.items() if of == run and (user, i) not in ratings)
                 want[run, user] = [(i, round(-s, 8)) for s, i in scores[:5]]
     assert got == {key: found for key, found in want.items() if found}
+
+
+def test_weights_of_a_group_from_its_rows(spark):
+    rows = [("a", [1.0, 2.0], 3.0), ("a", [0.5], 1.0), ("b", [2.0, 1.0], 4.0)]
+    seen = spark.createDataFrame(rows, "g string, x array<double>, y double").groupBy("g")
+    joined = F.flatten(F.collect_list(least_squares.observation(F.col("x"), F.col("y"), 2)))
+    got = seen.agg(least_squares.weights_of_rows(2, 0.1)(joined).alias("w")).orderBy("g").collect()
+    sums = seen.agg(least_squares.sums(F.col("x"), F.col("y"), 2).alias("s"), F.count("*").alias("n"))
+    want = sums.select("g", least_squares.weights(F.col("s"), 0.1 * F.col("n")).alias("w")).orderBy("g").collect()
+    assert [len(r["w"]) for r in got] == [2, 2]
+    assert all(abs(a - b) < 1e-12 for g, w in zip(got, want) for a, b in zip(g["w"], w["w"]))
