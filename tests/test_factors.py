@@ -110,3 +110,17 @@ def test_recommendations_skip_seen_items(spark):
         ("r", "u", "c", 1.0, 1), ("r", "u", "d", 1.0, 2),
         ("r", "v", "c", 2.0, 1), ("r", "v", "d", 2.0, 2),
     ]
+
+
+def test_all_pairs_of_large_runs_come_from_a_hash_join(spark):
+    rows = [("r", side, f"k{k}", [float(k), 1.0]) for side in ("user", "item") for k in range(20)]
+    saved = spark.createDataFrame(rows, "run_id string, side string, entity_key string, features array<float>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as when the vectors are too many to broadcast
+    try:
+        for pairs, n in ((similarity.user_similarity(saved, 8), 190), (similarity.item_similarity(saved, 8), 400)):
+            assert pairs.count() == n
+            plan = pairs._jdf.queryExecution().executedPlan().toString()
+            assert "ShuffledHashJoin [run_id" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
