@@ -124,3 +124,12 @@ def test_all_pairs_of_large_runs_come_from_a_hash_join(spark):
             assert "ShuffledHashJoin [run_id" in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_pairs_above_a_minimum_are_cut_where_they_are_scored(spark):
+    rows = [("r", side, f"k{k}", [float(k % 5) - 2, 1.0 - k % 3]) for side in ("user", "item") for k in range(20)]
+    saved = spark.createDataFrame(rows, SCHEMA)
+    found = similarity.similar_pairs_above(saved, 0.3, 8)
+    assert "CoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    want = similarity.factor_similarity(saved, 8).filter(F.col("cosine") >= 0.3)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
