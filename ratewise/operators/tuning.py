@@ -109,9 +109,11 @@ def write_run(trials: DataFrame, out_root: str, input_name: str, started_at: str
     base = f"{out_root.rstrip('/')}/{input_name}-{started_at}"
     log = tuning_log(trials)
     best = best_setting(log)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for name, table in (("tuning_log", log), ("best_setting", best)):
-        # One task per run and table, so that a run is one file.
-        (table.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One task per run and table, so that a run is one file. The count is explicit, as
+        # creating the files is the work: by their few bytes, all runs would go to a single task.
+        (table.repartition(parts, "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(f"{base}/{name}"))
     written_log = spark.read.schema(log.schema).parquet(f"{base}/tuning_log")
     written_best = spark.read.schema(best.schema).parquet(f"{base}/best_setting")

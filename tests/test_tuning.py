@@ -1,6 +1,9 @@
 """Trial-log consolidation and winner selection on a fixed log."""
 
 import datetime as dt
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from ratewise.operators import tuning
 
@@ -46,6 +49,16 @@ def test_write_run_without_any_winner(spark, scratch):
     assert {(r["run_id"], r["table_name"]): r["rows"] for r in out} == {("r", "tuning_log"): 2, ("r", "best_setting"): 0}
 
 
+def test_write_run_spreads_the_runs_over_tasks(spark, scratch):
+    log = _log(spark, [("raw", 0, 5, 0.1, 1.0)]).drop("run_id").crossJoin(
+        spark.range(40).select(F.concat(F.lit("r"), "id").alias("run_id")))
+    assert tuning.write_run(log, scratch, "trials", "20200101T000000").count() == 80
+    for table in ("tuning_log", "best_setting"):
+        files = [f.name for f in Path(scratch).glob(f"trials-*/{table}/run_id=*/*.parquet")]
+        assert len(files) == 40
+        assert len({name.split("-")[1] for name in files}) > 1
+
+
 def test_write_run_reads_back(spark, scratch):
     log = _log(spark, [("raw", 0, 5, 0.1, 1.0), ("raw", 1, 5, 1.0, 0.8), ("residual", 0, 5, 0.1, None)])
     out = tuning.write_run(log, scratch, "trials", "20200101T000000")
