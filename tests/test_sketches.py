@@ -72,3 +72,12 @@ def test_lsh_candidates_grow_slower_than_all_pairs(spark):
 
     # Ten times the vectors have a hundred times the pairs; the candidates grow less than half as much.
     assert candidates(4_000) < 50 * candidates(400)
+
+
+def test_similar_pairs_are_the_same_whether_a_run_is_searched_whole_or_by_band(spark, data_dir):
+    vecs = T.factor_vectors(spark, f"{data_dir}/sf0.01")
+    whole, by_band = similarity.approx_similar(vecs, "user", 0.6), similarity.approx_similar(vecs, "user", 0.6, run_rows=10)
+    assert "_band" not in whole._jdf.queryExecution().analyzed().toString()  # no vector goes out once per band
+    found = sorted(map(tuple, whole.collect()))
+    assert len(found) > 10
+    assert found == sorted(map(tuple, by_band.collect()))
