@@ -26,10 +26,11 @@ def als_blocks(ratings: int) -> int:
     """Blocks of users and of items for a fit on so many ratings.
 
     A fit repeats exactly when its blocks are equal, so they depend on the data and not on the
-    cluster. Every task of a fit keeps a buffer for each pair of a user and an item block, hence
-    the square root.
+    cluster. In every iteration a vector goes to each block that needs it, so there are only 8 blocks
+    until one would hold over 2.5 million ratings. Every task of a fit keeps a buffer for each pair
+    of a user and an item block, hence the square root for very many ratings.
     """
-    return max(8, math.ceil(math.sqrt(ratings / 25_000)))
+    return max(8, math.ceil(min(ratings / 2_500_000, math.sqrt(ratings / 25_000))))
 
 
 def fit_encoded(

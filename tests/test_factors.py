@@ -133,3 +133,10 @@ def test_pairs_above_a_minimum_are_cut_where_they_are_scored(spark):
     assert "CoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
     want = similarity.factor_similarity(saved, 8).filter(F.col("cosine") >= 0.3)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_blocks_of_a_fit_stay_few_until_they_are_large():
+    """More blocks would send every vector to more places in each iteration."""
+    assert [FX.als_blocks(n) for n in (0, 600_000, 4_000_000, 20_000_000)] == [8, 8, 8, 8]
+    assert FX.als_blocks(50_000_000) == 20
+    assert FX.als_blocks(10**9) == 200
