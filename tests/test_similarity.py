@@ -1,5 +1,6 @@
 import math
 import random
+import re
 
 import pytest
 
@@ -36,6 +37,15 @@ def test_written_pairs_equal_brute_force(factors, tmp_path, block_rows):
     assert got == expected(factors, "user") | expected(factors, "item")
 
 
-def test_pairs_are_scored_in_blocks(factors):
-    for pairs in (S.user_similarity(factors), S.item_similarity(factors)):
-        assert "FlatMapCoGroupsInArrow" in pairs._jdf.queryExecution().optimizedPlan().toString()
+def test_code_of_a_pair_is_short_enough_to_be_compiled(spark):
+    saved = spark.createDataFrame(
+        [(k, "r", side, f"k{k}", [float(k + i) for i in range(25)]) for side in ("user", "item") for k in range(3)], SCHEMA)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows its code before it runs
+    try:
+        for pairs in (S.user_similarity(saved), S.item_similarity(saved)):
+            code = spark._jvm.PythonSQLUtils.explainString(pairs._jdf.queryExecution(), "codegen")
+            joins = [part for part in code.split("== Subtree") if "HashJoin" in part.split("Generated code:")[0]]
+            assert joins and all(int(re.search(r"maxMethodCodeSize:(\d+)", part)[1]) < 8000 for part in joins)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
