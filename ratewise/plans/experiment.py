@@ -321,13 +321,16 @@ def temporal_leakage(timed: DataFrame, config: Config = Config()) -> DataFrame:
 
     ``timed`` has the rating columns, ``key_split`` and ``time_split``. One row per model and
     metric: value and test rows under either split, and ``leakage``, by how much the error grows
-    on each user's latest ratings.
+    on each user's latest ratings. Both experiments run at the same time, so that either one's fits
+    use the cores that the other's short or uneven stages leave idle.
     """
-    sides = []
-    for name in ("key", "time"):
+    def scored(name: str) -> DataFrame:
         exp = Experiment(timed.withColumn("split", F.col(f"{name}_split")), config)
         scores = exp.baseline_scores().unionByName(exp.als_scores(exp.refit_best(exp.log_frame(exp.grid_search()))))
-        sides.append(scores.select("model", "metric", F.col("value").alias(f"{name}_value"), F.col("n").alias(f"{name}_n")))
+        return scores.select("model", "metric", F.col("value").alias(f"{name}_value"), F.col("n").alias(f"{name}_n"))
+
+    with ThreadPoolExecutor(2) as pool:
+        sides = list(pool.map(inheritable_thread_target(timed.sparkSession)(scored), ("key", "time")))
     return sides[0].join(sides[1], ["model", "metric"]).withColumn("leakage", F.col("time_value") - F.col("key_value"))
 
 

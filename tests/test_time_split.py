@@ -1,5 +1,6 @@
 import math
 import random
+import threading
 
 import pytest
 
@@ -39,3 +40,19 @@ def test_leakage_compares_two_whole_experiments(spark):
             row = got[r["model"], r["metric"]]
             assert (row[f"{side}_value"], row[f"{side}_n"]) == (pytest.approx(r["value"]), r["n"])
             assert row["leakage"] == row["time_value"] - row["key_value"]
+
+
+def test_both_experiments_are_tuned_at_the_same_time(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=120)
+    tune = Experiment.grid_search
+
+    def tune_together(experiment):
+        both.wait()
+        return tune(experiment)
+
+    monkeypatch.setattr(Experiment, "grid_search", tune_together)
+    names = ["train"] * 7 + ["dev", "test", "test"]
+    rows = [(f"u{u}", f"i{i}", float((u * i) % 5 + 1), names[(u + i) % 10], names[(u + 3 * i) % 10])
+            for u in range(10) for i in range(10)]
+    timed = spark.createDataFrame(rows, "user_key string, item_key string, rating double, key_split string, time_split string")
+    assert temporal_leakage(timed, Config(grid=Grid((2,), (1,), (0.1,)))).count() == 8
